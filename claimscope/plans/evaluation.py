@@ -358,13 +358,12 @@ def robust_scaler(train: DataFrame, features) -> DataFrame:
 def apply_scaler(df: DataFrame, fitted: DataFrame, features, centre: str, spread: str) -> DataFrame:
     """Apply a fitted per-feature (centre, spread) table: (x - centre) / spread.
 
-    The fitted table has one row per feature (bounded by the schema); its values
-    enter the projection as scalar subqueries, keeping the scan a narrow stage.
+    The fitted table has one row per feature, so its size is bounded by the
+    schema; it is read on the driver and enters the projection as literals,
+    keeping the scan a single narrow stage.
     """
-    cols = []
-    for f in features:
-        row = fitted.where(F.col("feature") == f)
-        cols.append(((F.col(f) - row.select(centre).scalar()) / row.select(spread).scalar()).alias(f))
+    params = {r["feature"]: (r[centre], r[spread]) for r in fitted.collect()}
+    cols = [((F.col(f) - F.lit(params[f][0])) / F.lit(params[f][1])).alias(f) for f in features]
     others = [c for c in df.columns if c not in features]
     return df.select(*others, *cols)
 
