@@ -13,6 +13,16 @@ _MODULES = [claims, beneficiary, provider, distributions, evaluation, network, f
 _ALIASES = {"code_rollup": "CODE_ROLLUP_SQL", "code_numeric": "CODE_NUMERIC_SQL"}
 
 
+def job(name: str):
+    """The job function registered under ``name`` in its plan module."""
+    target = {"code_rollup": "code_rollup_rows", "code_numeric": "code_numeric_rows"}.get(name, name)
+    for m in _MODULES:
+        fn = getattr(m, target, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL over views named like the input tables."""
     out: dict[str, str] = {}

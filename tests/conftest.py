@@ -28,9 +28,24 @@ def mid_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys (next to the scale folders)."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     s = local_session("claimscope-tests", shuffle_partitions=8)
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claimscope-ckpt-"))
     yield s
+
+
+@pytest.fixture()
+def scratch():
+    """A fresh scratch folder for one test."""
+    return tempfile.mkdtemp(prefix="claimscope-test-")
