@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.session import checkpoint_root
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -54,8 +56,14 @@ def running_sums(
         Window.unboundedPreceding, Window.currentRow
     )
     local = ranged.select("*", *[F.sum(c).over(inside).alias(f"_loc_{c}") for c in sums])
+    # The range bounds come from a sample of rows whose order after a shuffle is
+    # not fixed, so two evaluations of ``ranged`` (or a retried task) can assign
+    # rows to different partitions.  A reliable checkpoint fixes the assignment
+    # once; the per-partition totals and the local sums then agree.
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
 
-    totals = ranged.groupBy("_pid", *groups).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
+    totals = local.groupBy("_pid", *groups).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("_pid").alias("_opid"),
