@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before a broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row cap under which a dimension is shipped whole to every task.  A code
+# dictionary is a few thousand rows; a side past the cap joins by shuffle.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when a count proves it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is one small job over the dimension; past the cap the join falls
+    back to a shuffle join (which adaptive execution may still turn into a
+    broadcast when the runtime size allows).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

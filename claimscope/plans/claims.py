@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.functions import code_numeric, code_rollup, days_between, n_distinct_null_as_value
+from claimscope.operators.joins import bounded_broadcast
 from claimscope.operators.ranking import row_ranks
 from claimscope.operators.reshape import dummies, long_form
 from claimscope.operators.sampling import hash_order, round_half_up_share, sample_rows
@@ -180,10 +181,11 @@ def join_code_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-level group name of every diagnosis code of every claim (null when the roll-up is unknown).
 
     The dictionary is a fixed-size reference table (one row per code of the
-    classification), so its distinct groups are broadcast.
+    classification); its distinct groups are broadcast once a count confirms
+    they fit under the broadcast cap.
     """
     codes = code_rollup_rows(spark, base_dir)
-    groups = F.broadcast(_dictionary_groups(spark, base_dir))
+    groups = bounded_broadcast(_dictionary_groups(spark, base_dir))
     return codes.join(groups, on="rollup", how="left").select("ClaimID", "position", "code", "rollup", "group_name")
 
 
@@ -199,7 +201,7 @@ def code_group_freq(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claims per top-level group of their first diagnosis code, ranked within each fraud label."""
     c = claim_rows(spark, base_dir, ["ClaimID", "Provider", "ClmDiagnosisCode_1"])
     labels = labelled_providers(spark, base_dir).select("Provider", "PotentialFraud")
-    groups = F.broadcast(_dictionary_groups(spark, base_dir))
+    groups = bounded_broadcast(_dictionary_groups(spark, base_dir))
     rows = (
         c.join(labels, "Provider")
         .withColumn("rollup", code_rollup("ClmDiagnosisCode_1"))
