@@ -39,6 +39,7 @@ from claimscope.plans.evaluation import apply_scaler, robust_scaler, split_rando
 from claimscope.plans.provider import (
     claims_per_provider,
     provider_amount_sums,
+    provider_claim_base,
     provider_distinct_codes,
     provider_physician_counts,
 )
@@ -71,11 +72,13 @@ def model_features(spark: SparkSession, base_dir: str, providers: DataFrame | No
     """
     if providers is None:
         providers = labelled_providers(spark, base_dir).select("Provider", "label")
+    checkpoint_root(spark)
+    rows = provider_claim_base(spark, base_dir).checkpoint()
     parts = [
-        provider_amount_sums(spark, base_dir),
-        provider_physician_counts(spark, base_dir),
-        provider_distinct_codes(spark, base_dir),
-        claims_per_provider(spark, base_dir).select("Provider", "claims", "ip_claims", "benes"),
+        provider_amount_sums(spark, base_dir, rows),
+        provider_physician_counts(spark, base_dir, rows),
+        provider_distinct_codes(spark, base_dir, rows),
+        claims_per_provider(spark, base_dir, rows).select("Provider", "claims", "ip_claims", "benes"),
     ]
     out = providers
     names = []

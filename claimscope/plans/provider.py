@@ -48,10 +48,44 @@ def claims_with_benes(
     return c.join(b, "BeneID", how)
 
 
+# Beneficiary columns the provider roll-ups read.
+BASE_BENE_COLUMNS = ["DOB", "RenalDiseaseIndicator", "Race", "Gender", "State", "County", *CHRONIC_COLUMNS, *ANNUAL_COLUMNS]
+
+
+def provider_claim_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per claim with every claim column, left-joined to its beneficiary.
+
+    ``bene_found`` marks claims whose beneficiary is known.  Jobs that compute
+    several roll-ups (the provider aggregate table, the model features) build
+    this once, checkpoint it, and pass it as ``rows`` to each roll-up, so the
+    claim tables are scanned and de-duplicated once instead of once per roll-up.
+    """
+    c = claim_rows(spark, base_dir)
+    b = beneficiaries(spark, base_dir, BASE_BENE_COLUMNS).withColumn("bene_found", F.lit(True))
+    return c.join(b, "BeneID", "left").withColumn("bene_found", F.coalesce(F.col("bene_found"), F.lit(False)))
+
+
+def _claims(spark: SparkSession, base_dir: str, rows: DataFrame | None, columns: Sequence[str]) -> DataFrame:
+    return rows if rows is not None else claim_rows(spark, base_dir, list(columns))
+
+
+def _with_benes(
+    spark: SparkSession,
+    base_dir: str,
+    rows: DataFrame | None,
+    claim_columns: Sequence[str],
+    bene_columns: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    if rows is None:
+        return claims_with_benes(spark, base_dir, claim_columns, bene_columns, how)
+    return rows.where(F.col("bene_found")) if how == "inner" else rows
+
+
 # --------------------------------------------------------------------------- counts
-def claims_per_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+def claims_per_provider(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Claims, inpatient claims and distinct beneficiaries per provider, with its label when known."""
-    c = claim_rows(spark, base_dir, ["ClaimID", "Provider", "BeneID", "admitted"])
+    c = _claims(spark, base_dir, rows, ["ClaimID", "Provider", "BeneID", "admitted"])
     g = c.groupBy("Provider").agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("admitted").cast("bigint").alias("ip_claims"),
@@ -70,9 +104,9 @@ FROM g LEFT JOIN provider_labels l ON g.Provider = l.Provider
 """
 
 
-def provider_physician_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def provider_physician_counts(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Claims naming an attending, operating and other physician per provider, and their sum."""
-    c = claim_rows(spark, base_dir, ["ClaimID", "Provider", *PHYSICIAN_COLUMNS])
+    c = _claims(spark, base_dir, rows, ["ClaimID", "Provider", *PHYSICIAN_COLUMNS])
     g = c.groupBy("Provider").agg(
         F.count("AttendingPhysician").alias("att"),
         F.count("OperatingPhysician").alias("opr"),
@@ -88,9 +122,9 @@ FROM ({STACKED_CLAIMS_SQL}) GROUP BY 1
 """
 
 
-def provider_distinct_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+def provider_distinct_codes(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Distinct admit codes, group codes and beneficiary birth years per provider (nulls not counted)."""
-    j = claims_with_benes(spark, base_dir, ["Provider", "ClmAdmitDiagnosisCode", "DiagnosisGroupCode"], ["DOB"])
+    j = _with_benes(spark, base_dir, rows, ["Provider", "ClmAdmitDiagnosisCode", "DiagnosisGroupCode"], ["DOB"])
     return j.groupBy("Provider").agg(
         F.count_distinct("ClmAdmitDiagnosisCode").alias("admit_codes"),
         F.count_distinct("DiagnosisGroupCode").alias("group_codes"),
@@ -107,11 +141,12 @@ FROM ({STACKED_CLAIMS_SQL}) c JOIN ({BENES_SQL}) b ON c.BeneID = b.BeneID GROUP
 _SUM_NAMES = ["ip_annual_reimb", "ip_annual_deduct", "op_annual_reimb", "op_annual_deduct"]
 
 
-def provider_amount_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+def provider_amount_sums(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per provider sums of amounts, renal patients, beneficiary annual amounts and durations."""
-    j = claims_with_benes(
+    j = _with_benes(
         spark,
         base_dir,
+        rows,
         ["Provider", "InscClaimAmtReimbursed", "DeductibleAmtPaid", "ClaimStartDt", "ClaimEndDt", "AdmissionDt", "DischargeDt"],
         ["RenalDiseaseIndicator", *ANNUAL_COLUMNS],
     )
@@ -137,11 +172,11 @@ FROM ({STACKED_CLAIMS_SQL}) c JOIN ({BENES_SQL}) b ON c.BeneID = b.BeneID GROUP
 """
 
 
-def provider_distincts(spark: SparkSession, base_dir: str) -> DataFrame:
+def provider_distincts(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Distinct beneficiaries, physicians per role, admit and group codes per provider; a missing value counts once."""
     cols = ["BeneID", *PHYSICIAN_COLUMNS, "ClmAdmitDiagnosisCode", "DiagnosisGroupCode"]
     names = ["benes", "att", "opr", "oth", "admit_codes", "group_codes"]
-    c = claim_rows(spark, base_dir, ["ClaimID", "Provider", *cols])
+    c = _claims(spark, base_dir, rows, ["ClaimID", "Provider", *cols])
     return c.groupBy("Provider").agg(*[n_distinct_null_as_value(col).alias(n) for col, n in zip(cols, names)])
 
 
@@ -155,7 +190,7 @@ _DIAG_CELLS = ["ClmAdmitDiagnosisCode", *DIAGNOSIS_COLUMNS]
 _FAMILIES = {"diag_codes": _DIAG_CELLS, "proc_codes": PROCEDURE_COLUMNS, "physicians": PHYSICIAN_COLUMNS}
 
 
-def code_distincts(spark: SparkSession, base_dir: str) -> DataFrame:
+def code_distincts(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Distinct codes per provider across the diagnosis, procedure and physician column families.
 
     The 20 cells of a claim go to long form tagged by family; one grouped distinct
@@ -163,7 +198,7 @@ def code_distincts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cells = [*_DIAG_CELLS, *PROCEDURE_COLUMNS, *PHYSICIAN_COLUMNS]
     fam = [f for f, cs in _FAMILIES.items() for _ in cs]
-    c = claim_rows(spark, base_dir, ["ClaimID", "Provider", *cells])
+    c = _claims(spark, base_dir, rows, ["ClaimID", "Provider", *cells])
     lf = long_form(c, ["Provider"], cells, "family", "value", labels=fam)
     per = lf.groupBy("Provider", "family").agg(n_distinct_null_as_value("value").alias("n"))
     return per.groupBy("Provider").agg(
@@ -189,9 +224,9 @@ FROM f_diag_codes d JOIN f_proc_codes p ON d.Provider = p.Provider JOIN f_physic
 CATEGORY_ATTRIBUTES = ["Race", "Gender", "State", "County"]
 
 
-def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Claims per provider from beneficiaries of each race, gender, state and county level (long form)."""
-    j = claims_with_benes(spark, base_dir, ["Provider"], CATEGORY_ATTRIBUTES)
+    j = _with_benes(spark, base_dir, rows, ["Provider"], CATEGORY_ATTRIBUTES)
     lf = long_form(j, ["Provider"], CATEGORY_ATTRIBUTES, "attribute", "level", cast="string", keep_nulls=False)
     return lf.groupBy("Provider", "attribute", "level").agg(F.count(F.lit(1)).alias("claims"))
 
@@ -206,9 +241,9 @@ SELECT Provider, attribute, level, count(*) AS claims FROM (
 CONDITION_NAMES = [c.replace("ChronicCond_", "") for c in CHRONIC_COLUMNS]
 
 
-def chronic_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+def chronic_sums(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per provider and condition: sum of the raw 1/2 codes and claims whose beneficiary has it."""
-    j = claims_with_benes(spark, base_dir, ["Provider"], CHRONIC_COLUMNS)
+    j = _with_benes(spark, base_dir, rows, ["Provider"], CHRONIC_COLUMNS)
     lf = long_form(j, ["Provider"], CHRONIC_COLUMNS, "condition", "code", labels=CONDITION_NAMES)
     return lf.groupBy("Provider", "condition").agg(
         sum0("code").cast("bigint").alias("code_sum"), count_if(F.col("code") == 1).alias("with_condition")
@@ -224,10 +259,10 @@ SELECT Provider, condition, CAST(coalesce(sum(code), 0) AS BIGINT) AS code_sum,
 """
 
 
-def provider_strict_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+def provider_strict_sums(spark: SparkSession, base_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per provider sums that turn null when any contributing value is missing, plus a lenient variant."""
-    j = claims_with_benes(
-        spark, base_dir, ["Provider", "InscClaimAmtReimbursed", "DeductibleAmtPaid"], ["IPAnnualReimbursementAmt"], "left"
+    j = _with_benes(
+        spark, base_dir, rows, ["Provider", "InscClaimAmtReimbursed", "DeductibleAmtPaid"], ["IPAnnualReimbursementAmt"], "left"
     )
     return j.groupBy("Provider").agg(
         strict_sum("InscClaimAmtReimbursed").cast("bigint").alias("reimb"),

@@ -42,3 +42,33 @@ def test_claim_count_combo(matrices, small_dir, odd_dir, keys, which):
 def test_matrix_has_every_claim_count_family(matrices, small_dir):
     cols = matrices[small_dir].columns
     assert sum(c.startswith("clm_prv_") for c in cols) == 19 + 3 + 13 + 39 + 30
+
+
+ROLLUPS = [
+    "claims_per_provider",
+    "provider_physician_counts",
+    "provider_distinct_codes",
+    "provider_amount_sums",
+    "provider_distincts",
+    "code_distincts",
+    "category_counts",
+    "chronic_sums",
+    "provider_strict_sums",
+]
+
+
+@pytest.fixture(scope="module")
+def shared_rows(spark, odd_dir):
+    from claimscope.plans.provider import provider_claim_base
+
+    return provider_claim_base(spark, odd_dir).cache()
+
+
+@pytest.mark.parametrize("name", ROLLUPS)
+def test_rollup_on_shared_rows_equals_own_read(spark, odd_dir, shared_rows, name):
+    from claimscope.plans import provider
+
+    fn = getattr(provider, name)
+    own = sorted(tuple(r) for r in fn(spark, odd_dir).collect())
+    shared = sorted(tuple(r) for r in fn(spark, odd_dir, shared_rows).collect())
+    assert own == shared
