@@ -56,10 +56,28 @@ def provider_running_totals(claims: DataFrame) -> DataFrame:
     )
 
 
+# State store that keeps the seen ClaimIDs on local disk instead of executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a store other than the in-memory default.
+
+    The de-duplication state holds every ClaimID seen so far, which outgrows
+    executor memory on a large claim history.  A query records its state store
+    in its checkpoint, so the choice only applies to new checkpoints.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_totals_stream(
     spark: SparkSession, base_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
 ) -> None:
     """Process every claim file not yet seen under ``checkpoint_dir`` and rewrite ``out_dir``."""
+    use_disk_state(spark)
     totals = provider_running_totals(claim_stream(spark, base_dir, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
