@@ -6,7 +6,7 @@ table of any size.  Only bounded model artefacts reach the driver: the
 coefficients, tree importances and network weights, and scaler parameters with
 one value per feature.
 
-Where Spark ML lacks an option of the original analysis the closest Spark
+Where Spark ML lacks an option the fraud models call for, the closest Spark
 form is used and stated in the docstring: a depth cap for the forest's leaf
 limit, a validation error for the out-of-bag error, random Fourier features
 with a linear SVM for the RBF kernel, and no weight decay for the network.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -426,11 +427,17 @@ def cv_metrics(spark: SparkSession, base_dir: str, folds: int = 10) -> DataFrame
     data = materialize(model_features(spark, base_dir).join(f.select("Provider", "fold"), "Provider"))
     feats = feature_columns(data)
     data = assemble(data, feats)
-    scored = None
-    for k in range(folds):
+
+    def fold_scores(k: int) -> DataFrame:
         model = forest(n_features=len(feats)).fit(data.where(F.col("fold") != k))
-        s = model.transform(data.where(F.col("fold") == k)).select("fold", "label", "prediction", p_fraud().alias("probability"))
-        scored = s if scored is None else scored.unionByName(s)
+        return model.transform(data.where(F.col("fold") == k)).select("fold", "label", "prediction", p_fraud().alias("probability"))
+
+    # The fold fits are independent Spark jobs; they are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(fold_scores, range(folds)))
+    scored = parts[0]
+    for s in parts[1:]:
+        scored = scored.unionByName(s)
     per = fold_metrics(scored, ["fold"]).select(F.col("fold").cast("int"), "accuracy", "kappa", "auc", "log_loss")
     mean = per.agg(F.lit(-1).alias("fold"), *[F.avg(c).alias(c) for c in ("accuracy", "kappa", "auc", "log_loss")])
     out = per.unionByName(mean)
@@ -459,15 +466,19 @@ def svm_grid(spark: SparkSession, base_dir: str, folds: int = 10, parallelism: i
     f = fold_assignment(train.select("Provider").join(labels, "Provider"), ["Provider"], ["PotentialFraud"], folds, 1234)
     train = materialize(train.join(f.select("Provider", "fold"), "Provider"))
     n_fit = train.count() * (folds - 1) / folds
-    svm = LinearSVC(featuresCol="rff", labelCol="label", maxIter=SVM_GRID_ITER, tol=SVM_TOL)
-    grid = ParamGridBuilder().addGrid(svm.regParam, [1.0 / (c * max(n_fit, 1.0)) for c in GRID_COST]).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    rows = []
-    for g in GRID_GAMMA:
+
+    def search(g: float) -> list[tuple[float, float, float]]:
+        svm = LinearSVC(featuresCol="rff", labelCol="label", maxIter=SVM_GRID_ITER, tol=SVM_TOL)
+        grid = ParamGridBuilder().addGrid(svm.regParam, [1.0 / (c * max(n_fit, 1.0)) for c in GRID_COST]).build()
+        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
         mapped = materialize(with_fourier(train, len(feats), g))
         cv = CrossValidator(estimator=svm, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=parallelism)
         fitted = cv.fit(mapped)
-        rows += [(g, c, float(a)) for c, a in zip(GRID_COST, fitted.avgMetrics)]
+        return [(g, c, float(a)) for c, a in zip(GRID_COST, fitted.avgMetrics)]
+
+    # Kernel widths are searched concurrently: each search submits its own Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(GRID_GAMMA)) as pool:
+        rows = [r for part in pool.map(search, GRID_GAMMA) for r in part]
     best = sorted(rows, key=lambda r: (-r[2], r[1], r[0]))[0]
     out = [(g, c, a, (g, c) == (best[0], best[1])) for g, c, a in rows]
     return spark.createDataFrame(out, "gamma double, cost double, accuracy double, best boolean")
