@@ -75,3 +75,12 @@ def test_garson_importance_is_a_distribution():
     w = rng.normal(size=n_in * n_hidden + n_hidden + n_hidden * 2 + 2)
     imp = fraud.garson_importance(w, n_in, n_hidden)
     assert imp.shape == (n_in,) and np.all(imp >= 0) and abs(imp.sum() - 1.0) < 1e-12
+
+
+def test_score_provider_list_scores_every_listed_provider(spark, small_dir):
+    from claimscope.models.jobs import score_provider_list
+
+    out = score_provider_list(spark, small_dir).collect()
+    listed = {r.Provider for r in spark.read.parquet(f"{small_dir}/scoring_providers.parquet").collect()}
+    assert {r.Provider for r in out} == listed and len(out) == len(listed)
+    assert all(0.0 <= r.fraud_probability <= 1.0 and r.flag in (0, 1) for r in out)
