@@ -193,7 +193,7 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return found.select(
         "document.doc_id",
-        *[F.size(F.filter("plain", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        *[F.size(F.array_remove(F.transform("plain", lambda s: s["kind"] == F.lit(k)), False)).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(listed("plain"), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
     )

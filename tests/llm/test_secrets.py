@@ -46,9 +46,9 @@ def test_odd_texts(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
-def test_table_spans_equal_a_direct_search(spark, small_dir):
+def test_table_spans_equal_a_direct_search(spark, mid_dir):
     from claimscope.llm.secrets import document_secrets
 
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
-    for r in document_secrets(spark, small_dir).collect():
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{mid_dir}/documents.parquet").collect()}
+    for r in document_secrets(spark, mid_dir).collect():
         assert r.n_hex == sum(len(m) >= 24 for m in re.findall("[0-9a-f]+", texts[r.doc_id]))
