@@ -29,6 +29,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A stored table of at most this many narrow rows (about 100 MB in memory) is sent to all executors.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_stored(docs: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join with a stored table of narrow rows: broadcast up to ``BROADCAST_ROWS`` rows, shuffled beyond."""
+    return docs.join(F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, on, how)
+
+
 def annotate(
     docs: DataFrame,
     compute: Callable[[pa.Array], dict[str, pa.Array]],

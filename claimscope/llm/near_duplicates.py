@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope.llm.components import connected_components
-from claimscope.llm.documents import annotate, read_table, stored
+from claimscope.llm.documents import annotate, join_stored, read_table, stored
 from claimscope.llm.textarrays import TextBlock, Words, mix, span_hashes, window_hashes
 
 SHINGLE_WORDS = 5
@@ -233,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = stored(annotate(text, sketch, SKETCH, ["doc_id"]).select("document.doc_id", *[f.name for f in SKETCH]), "sketches")
     filled = sketches.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "classes")
-    chosen = text.join(_tasks(classes).withColumnRenamed("rep", "doc_id"), "doc_id")
+    chosen = join_stored(text, stored(_tasks(classes).withColumnRenamed("rep", "doc_id"), "tasks"), "doc_id")
     links = chosen.groupBy("task").applyInPandas(lambda rows: _search(rows), "a bigint, b bigint")
     groups = connected_components(links)
     named = classes.join(groups, classes.rep == groups.node, "left").select("digest", "n_shingles", F.coalesce("component", "rep").alias("component"))
@@ -244,7 +244,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest ``doc_id`` stays."""
     groups = near_duplicate_groups(docs)
     gone = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return join_stored(docs, gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
