@@ -18,11 +18,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.documents import annotate, read_table, stored
+from claimscope.llm.documents import annotate, join_stored, read_table, stored
 from claimscope.llm.pieces import spread
 from claimscope.llm.textarrays import TextBlock, span_hashes
 
@@ -159,16 +159,9 @@ def _cut(text: str, runs: list[dict]) -> list[tuple]:
     return made
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``document, text, spans`` for every row; ``spans`` lists byte ranges (start, end) to remove, which may overlap.
-
-    Null text is empty. Texts under 200 bytes have no spans. Repeated rows are
-    repeats of each other. An empty table gives an empty result. ``text`` is null
-    where nothing is removed and the caller has it in ``document``.
-    """
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    keyed = keyed.withColumn("key", F.xxhash64("text", F.lit(1)))
-    runs = annotate(keyed.select("key", "text"), runs_of, [T.StructField("runs", T.ArrayType(RUN))], ["key"]).select("document.key", F.inline("runs"))
+def cleaned_texts(texts: DataFrame) -> DataFrame:
+    """``key, kept, n_removed, n_spans`` for every different text that loses bytes; ``texts`` has ``key`` and ``text``."""
+    runs = annotate(texts, runs_of, [T.StructField("runs", T.ArrayType(RUN))], ["key"]).select("document.key", F.inline("runs"))
     common = runs.groupBy("minimiser").agg(F.count("*").alias("n")).filter("n > 1").select("minimiser")
     met = runs.join(common, "minimiser").groupBy("key", "minimiser", "content", "start", "windows", "lead").agg(F.count("*").alias("n"))
     met = stored(met, "common-runs")
@@ -180,7 +173,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     parts = F.least(F.ceil(F.col("kinds") * 2 * MIN_BYTES / TASK_BYTES), F.lit(REACH)).cast("int")
     wanted = kinds.join(crowds.select("minimiser", parts.alias("parts")), "minimiser").select("at.*", "minimiser", "content", "parts")
     wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("minimiser", "content", "start", "windows", "lead", "parts")).alias("runs"))
-    touched = stored(keyed.join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).select("key", "text"), "touched-texts")
+    keys = stored(met.select("key").distinct(), "touched-keys")
+    touched = stored(join_stored(texts, keys, "key", "left_semi").dropDuplicates(["key"]).select("key", "text"), "touched-texts")
 
     def cut(batches):
         names = ("minimiser", "content", "part", "shift", "text")
@@ -191,17 +185,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 if made:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(made, kinds)], names)
 
-    texts = touched.join(wanted, "key").select("text", "runs").mapInArrow(cut, "minimiser bigint, content bigint, part bigint, shift bigint, text binary")
+    pieces = touched.join(wanted, "key").select("text", "runs").mapInArrow(cut, "minimiser bigint, content bigint, part bigint, shift bigint, text binary")
     tasks = int((kinds.count() * 2 * MIN_BYTES) // TASK_BYTES) + 1
     task = F.pmod(F.xxhash64("minimiser", "part"), F.lit(tasks))
-    found = texts.groupBy(task.alias("task")).applyInPandas(lambda rows: _search(rows), "minimiser bigint, content bigint, first bigint, last bigint")
+    found = pieces.groupBy(task.alias("task")).applyInPandas(lambda rows: _search(rows), "minimiser bigint, content bigint, first bigint, last bigint")
     whole = kinds.filter("n > 1").select("minimiser", "content", F.lit(0).cast("long").alias("first"), (F.col("at.windows") - 1).alias("last"))
     hits = met.join(found.union(whole), ["minimiser", "content"])
     spans = hits.groupBy("key").agg(
         F.collect_set(F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + MIN_BYTES).alias("end"))).alias("spans")
     )
-    marked = stored(touched.join(spans, "key"), "marked-texts")
-    return keyed.select("key", "row").join(marked, "key", "left").select(F.col("row").alias("document"), "text", "spans")
+
+    def remove(batches):
+        for batch in batches:
+            made = [remaining(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())]
+            kept, removed, stretches = zip(*made) if made else ((), (), ())
+            columns = [batch.column("key"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(stretches, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", *[f.name for f in REMOVED]])
+
+    return touched.join(spans, "key").mapInArrow(remove, T.StructType([touched.schema["key"], *REMOVED]))
 
 
 def remaining(text: str, spans: list[dict]) -> tuple[bytes, int, int]:
@@ -214,29 +215,33 @@ def remaining(text: str, spans: list[dict]) -> tuple[bytes, int, int]:
     return data[~gone].tobytes(), int(gone.sum()), int((np.diff(np.concatenate(([0], gone.astype(np.int8)))) == 1).sum())
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Every input row (in ``document``) with its ``kept`` bytes, ``n_removed`` and ``n_spans``; ``kept`` is null if all stay."""
-    rows = repeated_spans(docs)
-    schema = T.StructType([rows.schema["document"], *REMOVED])
+def _keyed(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Each row's text, null as empty, with a key that equal texts share."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select(*columns, F.xxhash64(text, F.lit(1)).alias("key"), text.alias("text"))
 
-    def remove(batches):
-        for batch in batches:
-            made = [remaining(t, s) if s else (None, 0, 0) for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())]
-            kept, removed, spans = zip(*made) if made else ((), (), ())
-            columns = [batch.column("document"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return rows.mapInArrow(remove, schema)
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Every input row (in ``document``) with its ``kept`` bytes, ``n_removed`` and ``n_spans``.
+
+    Null text is empty. Texts under 200 bytes stay whole. Repeated rows are repeats
+    of each other. An empty table gives an empty result. ``kept`` is null and the
+    counts are 0 where nothing is removed.
+    """
+    cleaned = cleaned_texts(_keyed(docs))
+    rows = _keyed(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")).drop("text")
+    return rows.join(cleaned, "key", "left").drop("key").fillna(0, ["n_removed", "n_spans"])
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What removing repeated passages leaves of every document of the table."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    text = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")
-    return without_repeats(docs).select(
-        "document.doc_id",
-        F.octet_length(text).cast("long").alias("n_bytes"),
-        "n_removed",
-        "n_spans",
-        F.sha2(F.coalesce("kept", text), 256).alias("kept_sha256"),
+    docs = read_table(spark, base_dir, "documents")
+    cleaned = cleaned_texts(_keyed(docs)).select("key", F.sha2("kept", 256).alias("kept_sha256"), "n_removed", "n_spans")
+    rows = _keyed(docs, F.col("doc_id")).select("doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
+    return rows.join(cleaned, "key", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
+        F.coalesce("kept_sha256", "whole").alias("kept_sha256"),
     )
