@@ -58,8 +58,8 @@ RF_TREES, RF_MTRY, RF_DEPTH = 300, 33, 4
 MLP_HIDDEN, MLP_ITER, MLP_INPUTS = 5, 250, 20
 # RBF SVM: kernel width, cost, number of random Fourier features.
 SVM_GAMMA, SVM_COST, SVM_FOURIER = 0.5, 5.0, 256
-# Iteration caps of the single SVM fit and of each grid-search fit.
-SVM_ITER, SVM_GRID_ITER = 100, 50
+# Iteration caps of every SVM fit (single or in the grid search) and of the GLM.
+SVM_ITER, GLM_ITER = 100, 100
 SEED = 100
 
 
@@ -171,14 +171,14 @@ def random_split_80(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_glm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unpenalised binomial GLM (IRLS) on unscaled features; coefficient table with Wald tests.
 
-    Features that are exact sums of other features are left out so the normal
-    equations are not singular.
+    A feature that is the exact sum of others is left out of the fit, whose normal
+    equations would be singular, and listed with null values.
     """
     split = random_split_80(spark, base_dir)
     data = model_features(spark, base_dir).join(split, "Provider")
     feats = [c for c in feature_columns(data) if c != "all_phys"]
     train = assemble(materialize(data.where(F.col("split") == "train")), feats)
-    glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label", maxIter=100)
+    glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label", maxIter=GLM_ITER)
     model = glm.fit(train)
     summ = model.summary
     terms = feats + ["(Intercept)"]
@@ -188,6 +188,7 @@ def fit_glm(spark: SparkSession, base_dir: str) -> DataFrame:
     except Exception:
         se = z = p = [None] * len(terms)
     rows = [(t, float(e), _f(s), _f(zz), _f(pp)) for t, e, s, zz, pp in zip(terms, est, se, z, p)]
+    rows.append(("all_phys", None, None, None, None))  # the sum of three others has no coefficient of its own
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z double, p_value double")
 
 
@@ -228,17 +229,14 @@ def fit_rf(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(data).select("Provider", "split", F.col("label").cast("int"), p_fraud().cast("double").alias("probability"))
 
 
-def tune_rf(spark: SparkSession, base_dir: str, step: float = 1.2, improve: float = 0.001, trees: int = 50) -> DataFrame:
+def tune_rf(spark: SparkSession, base_dir: str, step: float = 1.2, improve: float = 0.001, trees: int = RF_TREES) -> DataFrame:
     """Search candidate features per split from floor(sqrt(p)) by factor ``step`` while the error improves.
 
     Spark forests do not keep out-of-bag samples, so the error of each candidate
-    is measured on the validation part of the seeded 60/20/20 split instead.
+    is measured on the providers outside the training part of the forest that it tunes.
     """
-    s = split_random(spark, base_dir)
-    data = materialize(model_features(spark, base_dir).join(s, "Provider"))
-    feats = feature_columns(data)
-    data = assemble(data, feats)
-    train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
+    data, feats = _rf_data(spark, base_dir)
+    train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") != "train")
     p = len(feats)
     errors: dict[int, float] = {}
 
@@ -468,7 +466,7 @@ def svm_grid(spark: SparkSession, base_dir: str, folds: int = 10, parallelism: i
     n_fit = train.count() * (folds - 1) / folds
 
     def search(g: float) -> list[tuple[float, float, float]]:
-        svm = LinearSVC(featuresCol="rff", labelCol="label", maxIter=SVM_GRID_ITER, tol=SVM_TOL)
+        svm = LinearSVC(featuresCol="rff", labelCol="label", maxIter=SVM_ITER, tol=SVM_TOL)
         grid = ParamGridBuilder().addGrid(svm.regParam, [1.0 / (c * max(n_fit, 1.0)) for c in GRID_COST]).build()
         evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
         mapped = materialize(with_fourier(train, len(feats), g))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.functions import code_numeric, code_rollup, days_between, n_distinct_null_as_value
-from claimscope.operators.joins import bounded_broadcast
 from claimscope.operators.ranking import row_ranks
 from claimscope.operators.reshape import dummies, long_form
 from claimscope.operators.sampling import hash_order, round_half_up_share, sample_rows
@@ -25,6 +26,8 @@ from claimscope.sources.tables import (
 CODE_COLUMNS = ["ClmAdmitDiagnosisCode"] + DIAGNOSIS_COLUMNS + PROCEDURE_COLUMNS
 DIAGNOSIS_CELLS = ["ClmAdmitDiagnosisCode"] + DIAGNOSIS_COLUMNS
 
+LOG = logging.getLogger(__name__)
+
 
 # --------------------------------------------------------------------------- ingest
 def stacked_claims(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,11 +184,10 @@ def join_code_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-level group name of every diagnosis code of every claim (null when the roll-up is unknown).
 
     The dictionary is a fixed-size reference table (one row per code of the
-    classification); its distinct groups are broadcast once a count confirms
-    they fit under the broadcast cap.
+    classification); Spark broadcasts its few distinct groups by itself.
     """
     codes = code_rollup_rows(spark, base_dir)
-    groups = bounded_broadcast(_dictionary_groups(spark, base_dir))
+    groups = _dictionary_groups(spark, base_dir)
     return codes.join(groups, on="rollup", how="left").select("ClaimID", "position", "code", "rollup", "group_name")
 
 
@@ -201,7 +203,7 @@ def code_group_freq(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claims per top-level group of their first diagnosis code, ranked within each fraud label."""
     c = claim_rows(spark, base_dir, ["ClaimID", "Provider", "ClmDiagnosisCode_1"])
     labels = labelled_providers(spark, base_dir).select("Provider", "PotentialFraud")
-    groups = bounded_broadcast(_dictionary_groups(spark, base_dir))
+    groups = _dictionary_groups(spark, base_dir)
     rows = (
         c.join(labels, "Provider")
         .withColumn("rollup", code_rollup("ClmDiagnosisCode_1"))
@@ -303,7 +305,8 @@ def dropped_beneficiaries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_matched_bene(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Claims of known beneficiaries; ``dropped_benes`` is reported through ``dropped_beneficiaries``."""
+    """Claims of known beneficiaries; the number of unknown ones that fall out is logged."""
+    LOG.info("beneficiaries without a record: %d", dropped_beneficiaries(spark, base_dir).first()[0])
     return matched_bene_claims(spark, base_dir)
 
 
@@ -365,10 +368,10 @@ def one_hot_drop_first(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_sort(F.collect_set("d")).alias("d"),
     ).first()
     cols = (
-        dummies("g", levels["g"][1:], "Gender")
-        + dummies("r", levels["r"][1:], "Race")
-        + dummies("admitted", levels["a"][1:], "admitted")
-        + dummies("d", levels["d"][1:], "has_dod")
+        dummies("g", [v for v in levels["g"] if v != 0], "Gender")
+        + dummies("r", [v for v in levels["r"] if v != 1], "Race")
+        + dummies("admitted", [v for v in levels["a"] if v != 0], "admitted")
+        + dummies("d", [v for v in levels["d"] if v != 0], "has_dod")
     )
     return j.select("ClaimID", *cols)
 

@@ -157,7 +157,7 @@ def _lenient(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return col
     if isinstance(dtype, T.DateType):
-        return F.try_to_date(col, F.lit("yyyy-MM-dd")) if hasattr(F, "try_to_date") else F.to_date(col)
+        return F.try_to_date(col, "yyyy-MM-dd")
     return col.try_cast(dtype)
 
 
@@ -170,10 +170,14 @@ def read_csv_typed(
 ) -> DataFrame:
     """Read a headered CSV as text, blank null tokens and convert each column leniently.
 
+    Columns are found by their header, in any order; others are left out, and a
+    missing one is an error. All files under ``path`` share one header.
     ``complete_cases`` drops every row with a missing value after conversion.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text).option("header", True).option("nullValue", "\u0000").csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).option("nullValue", "\u0000").csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     tokens = list(null_tokens)
     out = raw.select(
         *[

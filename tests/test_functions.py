@@ -59,3 +59,18 @@ def test_null_policy_aggregates(spark):
 def test_first_digit(spark):
     df = spark.createDataFrame([(389.0,), (0.052,), (7.0,), (1e12,)], "x double")
     assert [r[0] for r in df.select(first_digit("x")).collect()] == [3, 5, 7, 1]
+
+
+def test_csv_columns_are_found_by_their_header(spark, scratch):
+    import pytest
+    from pyspark.sql import types as T
+
+    from claimscope.sources.tables import read_csv_typed, typed_schema
+
+    with open(f"{scratch}/claims.csv", "w") as f:  # a made-up delivery
+        f.write("amount,extra,id,day\n7,x,a,2009-01-02\nNA,x,,2009-02-30\npending,x,c,\n")
+    schema = typed_schema(["id", "amount", "day"], T.StringType(), {"amount": T.LongType(), "day": T.DateType()})
+    rows = [(r.id, r.amount, str(r.day)) for r in read_csv_typed(spark, f"{scratch}/claims.csv", schema).collect()]
+    assert rows == [("a", 7, "2009-01-02"), (None, None, "None"), ("c", None, "None")]
+    with pytest.raises(ValueError, match="lacks the columns absent"):
+        read_csv_typed(spark, f"{scratch}/claims.csv", typed_schema(["absent"], T.StringType()))
