@@ -506,3 +506,26 @@ def downsample(spark: SparkSession, base_dir: str, seed: int = 39) -> DataFrame:
     ranked = hash_order(j, ["ClaimID"], seed, ["PotentialFraud"], "_r")
     m = j.groupBy("PotentialFraud").count().agg(F.min("count")).scalar()
     return ranked.where(F.col("_r") <= m).select("ClaimID", "Provider", "PotentialFraud")
+
+
+def billed_during_stay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outpatient claims of one provider that start while the beneficiary is in hospital at another.
+
+    The days of admission and discharge do not conflict. ``stays`` counts the hospital stays concerned.
+    """
+    stays = claim_rows(spark, base_dir, ["BeneID", "Provider", "AdmissionDt", "DischargeDt"], outpatient=False)
+    stays = stays.filter(F.date_add("AdmissionDt", 1) < F.col("DischargeDt")).select(
+        "BeneID", F.col("ClaimID").alias("stay"), F.col("Provider").alias("hospital"), "AdmissionDt", "DischargeDt"
+    )
+    billed = ["ClaimID", "BeneID", "Provider", "ClaimStartDt", "InscClaimAmtReimbursed"]
+    during = (F.col("ClaimStartDt") > F.col("AdmissionDt")) & (F.col("ClaimStartDt") < F.col("DischargeDt"))
+    both = claim_rows(spark, base_dir, billed, inpatient=False).join(stays, "BeneID").filter(during & (F.col("Provider") != F.col("hospital")))
+    return both.groupBy(*billed).agg(F.count_distinct("stay").alias("stays"))
+
+
+BILLED_DURING_STAY_SQL = """
+SELECT o.ClaimID, o.BeneID, o.Provider, o.ClaimStartDt, o.InscClaimAmtReimbursed, count(DISTINCT i.ClaimID) AS stays
+FROM outpatient_claims o JOIN inpatient_claims i ON o.BeneID = i.BeneID AND o.Provider <> i.Provider
+  AND o.ClaimStartDt > i.AdmissionDt AND o.ClaimStartDt < i.DischargeDt
+GROUP BY ALL
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from claimscope.operators.ranking import row_ranks
 from claimscope.operators.reshape import long_form
 from claimscope.plans.sql import BENES_SQL, INPATIENT_SQL
-from claimscope.session import checkpoint_root
+from claimscope.session import checkpoint_root, work_dir
 from claimscope.sources.claims import beneficiaries, claim_rows, labelled_providers
 from claimscope.sources.tables import PHYSICIAN_COLUMNS, PHYSICIAN_ROLES
 
@@ -243,21 +243,27 @@ WHERE n > CASE kind WHEN 'bene' THEN 0 WHEN 'provider' THEN 20 ELSE 10 END
 """
 
 
+#: Providers of one physician that a join task pairs with the others at once.
+PAIRED_PROVIDERS = 1000
+
+
 def shared_physician_providers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unordered provider pairs that use common physicians, with the number of physicians shared.
-
-    The (provider, physician) usage table is de-duplicated first, then joined
-    to itself on the physician: an equi-join whose output is exactly the
-    co-usage pairs the result must count (no cross product).  A physician used
-    by very many providers makes a skewed join key, which AQE's skew-join
-    splitting spreads over several tasks; the pair counts are then summed with
-    partial aggregation.
-    """
+    """Unordered provider pairs that use common physicians, with the number of physicians shared."""
     c = claim_rows(spark, base_dir, ["ClaimID", "Provider", *PHYSICIAN_COLUMNS])
-    use = long_form(c, ["Provider"], PHYSICIAN_COLUMNS, "role", "physician", keep_nulls=False).select("Provider", "physician").distinct()
-    a = use.select(F.col("Provider").alias("provider_a"), "physician")
-    b = use.select(F.col("Provider").alias("provider_b"), "physician")
-    pairs = a.join(b, "physician").where(F.col("provider_a") < F.col("provider_b"))
+    return provider_pairs(long_form(c, ["Provider"], PHYSICIAN_COLUMNS, "role", "physician", keep_nulls=False).select("Provider", "physician").distinct())
+
+
+def provider_pairs(use: DataFrame, size: int = PAIRED_PROVIDERS) -> DataFrame:
+    """Pairs of providers with a common physician, from distinct ``Provider, physician`` rows.
+
+    The providers of a busy physician are dealt into buckets of about ``size``. Each
+    bucket meets all providers of that physician, in a join group of its own.
+    """
+    buckets = use.groupBy("physician").agg(F.ceil(F.count("*") / size).cast("int").alias("buckets"))
+    use = use.join(buckets, "physician")
+    a = use.select(F.col("Provider").alias("provider_a"), "physician", F.pmod(F.xxhash64("Provider"), "buckets").cast("int").alias("bucket"))
+    b = use.select(F.col("Provider").alias("provider_b"), "physician", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+    pairs = a.join(b, ["physician", "bucket"]).where(F.col("provider_a") < F.col("provider_b"))
     return pairs.groupBy("provider_a", "provider_b").agg(F.count(F.lit(1)).alias("shared"))
 
 
@@ -269,3 +275,60 @@ u AS (SELECT DISTINCT Provider, p FROM (SELECT Provider, unnest([AttendingPhysic
 SELECT a.Provider AS provider_a, b.Provider AS provider_b, count(*) AS shared
 FROM u a JOIN u b ON a.p = b.p AND a.Provider < b.Provider GROUP BY 1, 2
 """
+
+#: Share of exposure that is passed on at each link, and the relative change at which it counts as settled.
+PASSED_ON, SETTLED = 0.85, 1e-5
+
+
+def fraud_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely shared patients and physicians tie each provider to known fraud providers.
+
+    A random walk starts at fraud providers, follows links by their number of claims and
+    returns to the start with a chance of 15% at each step; ``exposure`` is the share of
+    time that it spends at a provider.
+    """
+    claims = claim_rows(spark, base_dir, ["Provider", "BeneID", *PHYSICIAN_COLUMNS])
+    labels = labelled_providers(spark, base_dir).select("Provider", "PotentialFraud")
+    providers = claims.select("Provider").distinct().join(labels, "Provider", "left")
+    return settled_exposure(providers, claims)
+
+
+def settled_exposure(providers: DataFrame, claims: DataFrame) -> DataFrame:
+    """``providers`` with their exposure over the network of ``claims``.
+
+    Two steps lead from providers over patients and physicians back to providers, so only
+    these are kept between rounds. That double step has eigenvalues from 0 to 0.85 squared,
+    which lets Chebyshev weights of the last two rounds settle it in about half the rounds.
+    Every round is written to shared storage.
+    """
+    spark = claims.sparkSession
+
+    def saved(df: DataFrame) -> DataFrame:
+        path = work_dir(spark, "exposure")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    ends = F.array(F.struct(F.lit("b").alias("kind"), F.col("BeneID").alias("id")), *[F.struct(F.lit("p").alias("kind"), F.col(c).alias("id")) for c in PHYSICIAN_COLUMNS])
+    links = claims.select("Provider", F.explode(F.array_distinct(ends)).alias("end")).select("Provider", "end.*").filter("id is not null")
+    links = saved(links.groupBy("Provider", "kind", "id").agg(F.count("*").cast("double").alias("weight")))
+    of_provider = links.groupBy("Provider").agg(F.sum("weight").alias("out"))
+    of_end = links.groupBy("kind", "id").agg(F.sum("weight").alias("back"))
+    links = saved(links.join(of_provider, "Provider").join(of_end, ["kind", "id"]).select("Provider", "kind", "id", (F.col("weight") / F.col("out")).alias("out"), (F.col("weight") / F.col("back")).alias("back")))
+
+    fraud = F.coalesce(F.col("PotentialFraud") == "Yes", F.lit(False))
+    known = max(providers.filter(fraud).count(), 1)
+    state = saved(providers.select("*", F.when(fraud, (1 - PASSED_ON) / known).otherwise(0.0).alias("start"), F.lit(0.0).alias("before"), F.lit(0.0).alias("exposure")))
+    top = PASSED_ON**2
+    step, spread, blend = 2 / (2 - top), top / (2 - top), 1.0
+    first = True
+    while True:
+        at_ends = links.join(state.filter("exposure <> 0").select("Provider", "exposure"), "Provider").groupBy("kind", "id").agg(F.sum(F.col("exposure") * F.col("out")).alias("held"))
+        arrived = links.join(at_ends, ["kind", "id"]).groupBy("Provider").agg(F.sum(F.col("held") * F.col("back")).alias("arrived"))
+        plain = F.col("start") + top * F.coalesce("arrived", F.lit(0.0))
+        new = blend * (step * plain + (1 - step) * F.col("exposure")) + (1 - blend) * F.col("before")
+        state = saved(state.join(arrived, "Provider", "left").select("Provider", "PotentialFraud", "start", F.col("exposure").alias("before"), new.alias("exposure")))
+        change = state.filter("exposure <> 0").agg(F.max(F.abs(F.col("exposure") - F.col("before")) / F.abs("exposure"))).first()[0]
+        if (change or 0.0) <= SETTLED:
+            return state.select("Provider", "PotentialFraud", "exposure")
+        blend = 1 / (1 - spread**2 / 2) if first else 1 / (1 - spread**2 * blend / 4)
+        first = False

@@ -104,7 +104,10 @@ DIAGNOSIS_CODE_SCHEMA = _schema(
     ]
 )
 
+CLAIM_DELIVERY_SCHEMA = _schema([("line_id", L), ("file_id", L), ("line", S)])
+
 SCHEMAS: dict[str, T.StructType] = {
+    "claim_delivery": CLAIM_DELIVERY_SCHEMA,
     "inpatient_claims": INPATIENT_SCHEMA,
     "outpatient_claims": OUTPATIENT_SCHEMA,
     "beneficiaries": BENEFICIARY_SCHEMA,

@@ -72,3 +72,25 @@ def test_rollup_on_shared_rows_equals_own_read(spark, odd_dir, shared_rows, name
     own = sorted(tuple(r) for r in fn(spark, odd_dir).collect())
     shared = sorted(tuple(r) for r in fn(spark, odd_dir, shared_rows).collect())
     assert own == shared
+
+
+def test_aggregate_table_keeps_every_level_and_flags_unknown_beneficiaries(spark, tmp_path):
+    from claimscope.plans.features import complete_case_table, provider_aggregate_table
+    from claimscope.sources.tables import SCHEMAS
+
+    def table(name, *rows):
+        schema = SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    # made-up claims: A has complete ones, B one of an unknown patient, C no label
+    claims = [("C1", "A", "P1"), ("C2", "A", "P2"), ("C2", "A", "P2"), ("C3", "B", "P1"), ("C4", "B", "nobody"), ("C5", "C", "P2")]
+    table("inpatient_claims")
+    table("outpatient_claims", *[{"ClaimID": c, "Provider": v, "BeneID": b, "InscClaimAmtReimbursed": 10} for c, v, b in claims])
+    table("beneficiaries", {"BeneID": "P1", "Race": 9, "State": 3}, {"BeneID": "P2", "Race": 1, "State": 3})
+    table("provider_labels", {"Provider": "A", "PotentialFraud": "Yes"}, {"Provider": "B", "PotentialFraud": "No"})
+    rows = {r.Provider: r for r in provider_aggregate_table(spark, str(tmp_path)).collect()}
+    assert rows.keys() == {"A", "B", "C"} and rows["C"].PotentialFraud is None
+    assert [tuple(x) for x in rows["A"].Race] == [(1, 1), (9, 1)] and [tuple(x) for x in rows["A"].State] == [(3, 2)]
+    assert rows["A"].ClaimID_count == 2 and rows["A"].AttendingPhysician_count == 1 and rows["A"].Alive_sum == 4
+    assert rows["B"].Alive_sum is None and rows["B"].InscClaimAmtReimbursed_sum == 20
+    assert [r.Provider for r in complete_case_table(spark, str(tmp_path)).collect()] == ["A"]
