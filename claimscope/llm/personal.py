@@ -126,7 +126,8 @@ def revealing_terms(rows: DataFrame, words: DataFrame) -> DataFrame:
     together = stored(together.filter(F.col("contexts") >= MIN_CONTEXTS), "near-pairs")
     entities = rows.select("row", F.explode("identifiers").alias("id")).groupBy(F.concat_ws(":", "id.kind", "id.value").alias("entity")).agg(F.countDistinct("row").alias("n_entity"))
     terms = words.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    counts = terms.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    # counted before the join, which then meets each word once and not once a document
+    counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
     total = float(max(rows.count(), 2))
     rated = together.join(counts, "term").join(entities, "entity")
     information = F.log2(F.lit(total) / F.col("n_entity"))
