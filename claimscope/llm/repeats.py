@@ -76,17 +76,22 @@ def suffix_array(codes: np.ndarray) -> np.ndarray:
     keys = np.zeros(len(codes), np.uint64)
     for k in range(7):
         keys = keys << np.uint64(9) | padded[k : k + len(codes)]
-    depth = 7
+    # each round sorts only the suffixes that still tie with another; a rank is the number of smaller suffixes
+    order, depth = np.argsort(keys), 7
+    keys = keys[order]
+    place, rank = np.arange(len(codes)), np.zeros(len(codes) + 1, np.uint64)
     while True:
-        order = np.argsort(keys, kind="stable")
-        new = np.concatenate(([0], keys[order][1:] != keys[order][:-1]))
-        rank = np.empty(len(codes), np.uint64)
-        rank[order] = np.cumsum(new) + 1
-        if int(rank.max()) == len(codes) or depth > len(codes):
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        head = np.flatnonzero(new)
+        size = np.diff(np.append(head, len(keys)))
+        rank[order[place]] = np.repeat(place[head], size) + 1
+        place = place[np.repeat(size, size) > 1]
+        if not len(place):
             return order
-        after = np.zeros(len(codes), np.uint64)
-        after[:-depth] = rank[depth:]
-        keys = rank * np.uint64(len(codes) + 1) + after
+        tied = order[place]
+        keys = rank[tied] * np.uint64(len(codes) + 1) + rank[np.minimum(tied + depth, len(codes))]
+        by = np.argsort(keys)
+        order[place], keys = tied[by], keys[by]
         depth *= 2
 
 
@@ -100,16 +105,24 @@ def shared_prefixes(codes: np.ndarray, order: np.ndarray, length: int) -> np.nda
     back[np.argsort(last, kind="stable")] = np.arange(len(codes))
     apart = np.zeros(len(codes) + 1, bool)
     apart[[0, -1]] = True
+    # repeats leave long runs of one character in the transform; an interval is read run by run
+    change = np.concatenate(([False], last[1:] != last[:-1]))
+    run_of = np.cumsum(change)
+    run_start = np.concatenate(([0], np.flatnonzero(change)))
+    run_end = np.append(run_start[1:], len(codes)) - 1
     low, high = np.zeros(1, np.int64), np.full(1, len(codes) - 1)
     for step in range(length):
-        many = high > low
-        members = spread(low[many], (high - low + 1)[many])
-        key = np.repeat(np.arange(int(many.sum())), (high - low + 1)[many]) * 512 + last[members]
+        runs = run_of[high] - run_of[low] + 1
+        mixed = runs > 1
+        owner = np.repeat(np.flatnonzero(mixed), runs[mixed])
+        run = spread(run_of[low[mixed]], runs[mixed])
+        begin, end = np.maximum(run_start[run], low[owner]), np.minimum(run_end[run], high[owner])
+        key = owner * 512 + last[begin]
         by = np.argsort(key, kind="stable")
-        edge = np.flatnonzero(np.concatenate(([True], key[by][1:] != key[by][:-1]))) if len(by) else by
-        one = members[by[edge]]
-        other = members[by[np.append(edge[1:], len(by)) - 1]] if len(by) else one
-        one, other = np.concatenate((one, low[~many])), np.concatenate((other, high[~many]))
+        key = key[by]
+        edge = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(by) else by
+        one = np.concatenate((begin[by[edge]], low[~mixed]))
+        other = np.concatenate((end[by[np.append(edge[1:], len(by)) - 1]] if len(by) else by, high[~mixed]))
         inside = last[one] > 0
         low, high = back[one[inside]], back[other[inside]]
         new = ~apart[low] if step else np.ones(len(low), bool)
