@@ -174,7 +174,8 @@ def _cut(text: str, runs: list[dict]) -> list[tuple]:
 
 def cleaned_texts(texts: DataFrame) -> DataFrame:
     """``key, kept, n_removed, n_spans`` for every different text that loses bytes; ``texts`` has ``key`` and ``text``."""
-    runs = annotate(texts, runs_of, [T.StructField("runs", T.ArrayType(RUN))], ["key"]).select("document.key", F.inline("runs"))
+    runs = annotate(texts, runs_of, [T.StructField("runs", T.ArrayType(RUN))], ["key"]).select("document.key", "runs")
+    runs = stored(runs, "runs").select("key", F.inline("runs"))
     common = runs.groupBy("minimiser").agg(F.count("*").alias("n")).filter("n > 1").select("minimiser")
     met = runs.join(common, "minimiser").groupBy("key", "minimiser", "content", "start", "windows", "lead").agg(F.count("*").alias("n"))
     met = stored(met, "common-runs")
