@@ -14,7 +14,9 @@ with a linear SVM for the RBF kernel, and no weight decay for the network.
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +26,7 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -44,8 +47,9 @@ from claimscope.plans.provider import (
     provider_distinct_codes,
     provider_physician_counts,
 )
-from claimscope.session import checkpoint_root
+from claimscope.session import checkpoint_root, scratch_table
 from claimscope.sources.claims import labelled_providers
+from claimscope.sources.tables import CHRONIC_COLUMNS, DIAGNOSIS_COLUMNS, PROCEDURE_COLUMNS
 
 # Inverse L1 strength and iteration cap of the logistic fraud model.
 LOGREG_C = 0.0316228
@@ -73,21 +77,21 @@ def model_features(spark: SparkSession, base_dir: str, providers: DataFrame | No
     """
     if providers is None:
         providers = labelled_providers(spark, base_dir).select("Provider", "label")
-    checkpoint_root(spark)
-    rows = provider_claim_base(spark, base_dir).checkpoint()
-    parts = [
-        provider_amount_sums(spark, base_dir, rows),
-        provider_physician_counts(spark, base_dir, rows),
-        provider_distinct_codes(spark, base_dir, rows),
-        claims_per_provider(spark, base_dir, rows).select("Provider", "claims", "ip_claims", "benes"),
-    ]
-    out = providers
-    names = []
-    for p in parts:
-        out = out.join(p, "Provider", "left")
-        names += [c for c in p.columns if c != "Provider"]
-    table = out.select(*providers.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in names])
-    return materialize(table)
+    unused = [*DIAGNOSIS_COLUMNS, *PROCEDURE_COLUMNS, *CHRONIC_COLUMNS, "Race", "Gender", "State", "County"]
+    with scratch_table(provider_claim_base(spark, base_dir).drop(*unused), "claim_base") as rows:
+        parts = [
+            provider_amount_sums(spark, base_dir, rows),
+            provider_physician_counts(spark, base_dir, rows),
+            provider_distinct_codes(spark, base_dir, rows),
+            claims_per_provider(spark, base_dir, rows).select("Provider", "claims", "ip_claims", "benes"),
+        ]
+        out = providers
+        names = []
+        for p in parts:
+            out = out.join(p, "Provider", "left")
+            names += [c for c in p.columns if c != "Provider"]
+        table = out.select(*providers.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in names])
+        return materialize(table)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -219,14 +223,24 @@ def _rf_data(spark: SparkSession, base_dir: str):
 
 
 def fit_rf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Random forest on the 80% random split; probability of fraud per labelled provider.
-
-    The probability is Spark's forest average of the trees' leaf class
-    frequencies (soft votes).
-    """
+    """Random forest on the 80% random split; share of trees that vote fraud per labelled provider."""
     data, feats = _rf_data(spark, base_dir)
     model = forest(n_features=len(feats)).fit(data.where(F.col("split") == "train"))
-    return model.transform(data).select("Provider", "split", F.col("label").cast("int"), p_fraud().cast("double").alias("probability"))
+    return with_votes(model, data).select("Provider", "split", F.col("label").cast("int"), F.col("votes").alias("probability"))
+
+
+def with_votes(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
+    """Add ``votes``, the share of trees whose leaf predicts class 1.
+
+    Spark's own probability averages the class shares of the leaves instead. A tree's
+    description lists the classes of its leaves in the order of their numbers.
+    """
+    classes = [[float(c) for c in re.findall(r"Predict: (\S+)", tree.toDebugString)] for tree in model.trees]
+    table = F.from_json(F.lit(json.dumps(classes)), "array<array<double>>")
+    leaves = vector_to_array(F.col("_leaves"))
+    votes = F.zip_with(leaves, table, lambda leaf, of_tree: F.get(of_tree, leaf.cast("int")))
+    scored = model.copy().setLeafCol("_leaves").transform(df)
+    return scored.withColumn("votes", F.aggregate(votes, F.lit(0.0), lambda a, v: a + v) / len(classes)).drop("_leaves")
 
 
 def tune_rf(spark: SparkSession, base_dir: str, step: float = 1.2, improve: float = 0.001, trees: int = RF_TREES) -> DataFrame:

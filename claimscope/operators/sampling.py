@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.operators.ranking import row_ranks
@@ -39,6 +39,22 @@ def sample_rows(df: DataFrame, key: Sequence[str], n: int, seed: int) -> DataFra
     return df.withColumn(h, hash_key(key, seed)).orderBy(h, *key).limit(int(n)).drop(h)
 
 
+def first_rows(df: DataFrame, key: Sequence[str], n: Column, seed: int, groups: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows of each group in seeded hash order; smaller groups are kept whole.
+
+    Rows are counted by the upper 16 bits of their hash. Buckets before the cut are
+    kept as they are, and only the rows of the bucket at the cut are ranked. ``key``
+    should be unique and ``groups`` not null.
+    """
+    rows = df.withColumn("_h", hash_key(key, seed)).withColumn("_bucket", F.shiftright("_h", 48))
+    sizes = group_counts(rows, [*groups, "_bucket"], "_size")
+    to_here = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_bucket"))
+    open_ = sizes.withColumn("_left", n - to_here + F.col("_size")).where("_left > 0")
+    rows = rows.join(open_, [*groups, "_bucket"])
+    at_cut = row_ranks(rows.where("_size > _left"), ["_h", *key], groups, "_rank").where("_rank <= _left")
+    return rows.where("_size <= _left").select(*df.columns).unionByName(at_cut.select(*df.columns))
+
+
 def group_counts(df: DataFrame, groups: Sequence[str], name: str = "_n") -> DataFrame:
     return df.groupBy(*groups).agg(F.count(F.lit(1)).alias(name))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimscope.functions import code_numeric, code_rollup, days_between, n_distinct_null_as_value
 from claimscope.operators.ranking import row_ranks
 from claimscope.operators.reshape import dummies, long_form
-from claimscope.operators.sampling import hash_order, round_half_up_share, sample_rows
+from claimscope.operators.sampling import first_rows, round_half_up_share, sample_rows
 from claimscope.plans.sql import BENES_SQL, INPATIENT_SQL, STACKED_CLAIMS_SQL
 from claimscope.session import work_dir
 from claimscope.sources.claims import beneficiaries, claim_rows, labelled_providers
@@ -487,9 +487,8 @@ def split_complement(spark: SparkSession, base_dir: str, share: float = 0.8, see
 def training_claims(claims: DataFrame, share: float = 0.8, seed: int = 100) -> DataFrame:
     """The seeded training subset: the first round(share * n) claims in hash order."""
     num, den = int(round(share * 1000)), 1000
-    ranked = hash_order(claims, ["ClaimID"], seed, rank_col="_r")
-    n = claims.agg(F.count(F.lit(1))).scalar()
-    return ranked.where(F.col("_r") <= round_half_up_share(n, num, den)).drop("_r")
+    n = F.lit(claims.count())
+    return first_rows(claims, ["ClaimID"], round_half_up_share(n, num, den), seed)
 
 
 def sample_n(spark: SparkSession, base_dir: str, n: int = 1000, seed: int = 123456) -> DataFrame:
@@ -503,9 +502,8 @@ def downsample(spark: SparkSession, base_dir: str, seed: int = 39) -> DataFrame:
     c = claim_rows(spark, base_dir, ["ClaimID", "Provider"])
     labels = labelled_providers(spark, base_dir).select("Provider", "PotentialFraud")
     j = c.join(labels, "Provider")
-    ranked = hash_order(j, ["ClaimID"], seed, ["PotentialFraud"], "_r")
-    m = j.groupBy("PotentialFraud").count().agg(F.min("count")).scalar()
-    return ranked.where(F.col("_r") <= m).select("ClaimID", "Provider", "PotentialFraud")
+    m = j.groupBy("PotentialFraud").count().agg(F.min("count")).first()[0] or 0
+    return first_rows(j, ["ClaimID"], F.lit(m), seed, ["PotentialFraud"]).select("ClaimID", "Provider", "PotentialFraud")
 
 
 def billed_during_stay(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def provider_claim_base(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``bene_found`` marks claims whose beneficiary is known.  Jobs that compute
     several roll-ups (the provider aggregate table, the model features) build
-    this once, checkpoint it, and pass it as ``rows`` to each roll-up, so the
+    this once, store it, and pass it as ``rows`` to each roll-up, so the
     claim tables are scanned and de-duplicated once instead of once per roll-up.
     """
     c = claim_rows(spark, base_dir)

@@ -2,8 +2,10 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from claimscope.operators import sampling
 from claimscope.plans import claims, distributions, evaluation
 from claimscope.plans.beneficiary import profile_pca
 from claimscope.sources.claims import claim_rows, labelled_providers
@@ -94,3 +96,12 @@ def test_profile_pca_shares(spark, small_dir):
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
     assert all(a.variance >= b.variance - 1e-12 for a, b in zip(rows, rows[1:]))
     assert abs(sum(r.variance for r in rows) - len(rows)) < 1e-6
+
+
+@pytest.mark.parametrize("n", [0, 1, 250, 400, 1000])
+def test_first_rows_are_the_first_in_hash_order(spark, n):
+    rows = spark.range(1000).selectExpr("id", "cast(if(id < 400, 'a', 'b') as string) as kind")
+    got = sampling.first_rows(rows, ["id"], F.lit(n), 5, ["kind"]).collect()
+    ranked = sampling.hash_order(rows, ["id"], 5, ["kind"]).where(F.col("rank") <= n).collect()
+    assert sorted(r.id for r in got) == sorted(r.id for r in ranked)
+    assert len(got) == min(n, 400) + min(n, 600)

@@ -61,6 +61,15 @@ def test_fourier_svm_learns_a_ring(spark):
     assert acc > 0.85
 
 
+def test_votes_are_the_share_of_trees_that_predict_the_class(linear_rows):
+    train, test = _split(linear_rows)
+    model = fraud.forest(trees=7, n_features=2).fit(train)
+    rows = fraud.with_votes(model, test.where("id < 80")).collect()
+    assert len(rows) == 20
+    for r in rows:
+        assert r.votes == pytest.approx(sum(tree.predict(r.features) for tree in model.trees) / 7)
+
+
 def test_forest_scores_every_labelled_provider(spark, mid_dir):
     out = fraud.fit_rf(spark, mid_dir)
     rows = out.collect()
