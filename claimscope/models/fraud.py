@@ -8,8 +8,8 @@ one value per feature.
 
 Where Spark ML lacks an option the fraud models call for, the closest Spark
 form is used and stated in the docstring: a depth cap for the forest's leaf
-limit, a validation error for the out-of-bag error, random Fourier features
-with a linear SVM for the RBF kernel, and no weight decay for the network.
+limit, a validation error for the out-of-bag error, and random Fourier features
+with a linear SVM for the RBF kernel.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
+    MultilayerPerceptronClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from claimscope.models.network import fit_network
 from claimscope.operators.evaluation import auc_table, best_threshold, confusion_cells, metric_columns, predict, roc_points
 from claimscope.operators.sampling import fold_assignment, hash_order
 from claimscope.plans.evaluation import apply_scaler, robust_scaler, split_random, split_stratified
@@ -58,8 +59,8 @@ LOGREG_MAX_ITER = 500
 LOGREG_TOL, SVM_TOL = 1e-4, 1e-3
 # Random forest size: trees, candidate features per split, depth cap (2^4 = 16 <= 25 leaves).
 RF_TREES, RF_MTRY, RF_DEPTH = 300, 33, 4
-# Network: hidden units, iterations, number of input features.
-MLP_HIDDEN, MLP_ITER, MLP_INPUTS = 5, 250, 20
+# Network: hidden units, weight decay, iterations, number of input features.
+MLP_HIDDEN, MLP_DECAY, MLP_ITER, MLP_INPUTS = 5, 1.0, 250, 20
 # RBF SVM: kernel width, cost, number of random Fourier features.
 SVM_GAMMA, SVM_COST, SVM_FOURIER = 0.5, 5.0, 256
 # Iteration caps of every SVM fit (single or in the grid search) and of the GLM.
@@ -321,20 +322,15 @@ def _mlp_inputs(spark: SparkSession, base_dir: str):
     return scaler.transform(raw), top
 
 
-def mlp(n_inputs: int, seed: int = SEED) -> MultilayerPerceptronClassifier:
-    """One hidden layer of logistic units and a two-class softmax output.
-
-    Spark's perceptron has no weight-decay (L2) option, so the fit is unpenalised.
-    """
-    return MultilayerPerceptronClassifier(
-        featuresCol="features", labelCol="label", layers=[n_inputs, MLP_HIDDEN, 2], maxIter=MLP_ITER, seed=seed
-    )
+def mlp(train: DataFrame) -> MultilayerPerceptronClassificationModel:
+    """The fraud network: five hidden units, weight decay 1."""
+    return fit_network(train, MLP_HIDDEN, MLP_DECAY, MLP_ITER, SEED)
 
 
 def fit_mlp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Neural network on the 20 most important forest features, scaled on the training split."""
     data, top = _mlp_inputs(spark, base_dir)
-    model = mlp(len(top)).fit(data.where(F.col("split") == "train"))
+    model = mlp(data.where(F.col("split") == "train"))
     return model.transform(data).select("Provider", "split", F.col("label").cast("int"), p_fraud().cast("double").alias("probability"))
 
 
@@ -357,7 +353,7 @@ def garson_importance(weights: np.ndarray, n_in: int, n_hidden: int) -> np.ndarr
 def mlp_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importance of each network input by its connection weights."""
     data, top = _mlp_inputs(spark, base_dir)
-    model = mlp(len(top)).fit(data.where(F.col("split") == "train"))
+    model = mlp(data.where(F.col("split") == "train"))
     imp = garson_importance(model.weights.toArray(), len(top), MLP_HIDDEN)
     return spark.createDataFrame([(f, float(v)) for f, v in zip(top, imp)], "feature string, importance double")
 
