@@ -21,20 +21,24 @@ from pyspark.sql import functions as F
 from claimscope.session import checkpoint_root
 
 
-def loss_and_gradient(w: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int) -> np.ndarray:
-    """Summed log loss of some rows, followed by its gradient.
+def network_loss(hidden: int) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """A function of weights, inputs and labels: the summed log loss of these rows, followed by its gradient.
 
-    ``w`` holds the input weights (input by hidden unit), the biases of the hidden
-    units, their output weights and the output bias.
+    The weights are the input weights (input by hidden unit), the biases of the hidden
+    units, their output weights and the output bias. As an inner function it travels to
+    the workers whole.
     """
-    ends = np.cumsum([x.shape[1] * hidden, hidden, hidden])
-    into, bias, out, last = np.split(w, ends)
-    units = 1 / (1 + np.exp(-np.clip(x @ into.reshape(-1, hidden) + bias, -500, 500)))
-    z = units @ out + last
-    error = 1 / (1 + np.exp(-np.clip(z, -500, 500))) - y
-    back = error[:, None] * out * units * (1 - units)
-    loss = np.logaddexp(0, z).sum() - y @ z
-    return np.concatenate(([loss], (x.T @ back).ravel(), back.sum(0), units.T @ error, [error.sum()]))
+
+    def loss_and_gradient(w: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        into, bias, out, last = np.split(w, np.cumsum([x.shape[1] * hidden, hidden, hidden]))
+        units = 1 / (1 + np.exp(-np.clip(x @ into.reshape(-1, hidden) + bias, -500, 500)))
+        z = units @ out + last
+        error = 1 / (1 + np.exp(-np.clip(z, -500, 500))) - y
+        back = error[:, None] * out * units * (1 - units)
+        loss = np.logaddexp(0, z).sum() - y @ z
+        return np.concatenate(([loss], (x.T @ back).ravel(), back.sum(0), units.T @ error, [error.sum()]))
+
+    return loss_and_gradient
 
 
 def minimise(f: Callable[[np.ndarray], tuple[float, np.ndarray]], w: np.ndarray, max_iter: int, tol: float = 1e-7) -> np.ndarray:
@@ -64,7 +68,7 @@ def fit_network(train: DataFrame, hidden: int = 5, decay: float = 1.0, max_iter:
     """Minimise the summed log loss of ``label`` given ``features``, plus ``decay`` times the sum of squared weights."""
     checkpoint_root(train.sparkSession)
     rows = train.select(vector_to_array("features").alias("x"), F.col("label").cast("double").alias("y")).checkpoint()
-    inputs = len(rows.first().x)
+    inputs, loss = len(rows.first().x), network_loss(hidden)
     start = np.random.default_rng(seed).uniform(-0.5, 0.5, (inputs + 2) * hidden + 1)
 
     def objective(w: np.ndarray) -> tuple[float, np.ndarray]:
@@ -72,7 +76,7 @@ def fit_network(train: DataFrame, hidden: int = 5, decay: float = 1.0, max_iter:
             sums = np.zeros(len(w) + 1)
             for b in batches:
                 if len(b):
-                    sums += loss_and_gradient(w, np.vstack(b.x.to_numpy()), b.y.to_numpy(), hidden)
+                    sums += loss(w, np.vstack(b.x.to_numpy()), b.y.to_numpy())
             yield pd.DataFrame({"sums": [sums]})
 
         # one row of weight-sized sums per partition

@@ -5,15 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope.models import fraud
-from claimscope.models.network import fit_network, loss_and_gradient
+from claimscope.models.network import fit_network, network_loss
 from claimscope.operators.evaluation import auc_table
 
 
 def test_gradient_matches_differences():
     some = np.random.default_rng(1)
     x, y, w = some.normal(size=(9, 3)), some.integers(0, 2, 9).astype(float), some.normal(size=11)
-    near = [(loss_and_gradient(w + d, x, y, 2)[0] - loss_and_gradient(w - d, x, y, 2)[0]) / 2e-5 for d in np.eye(11) * 1e-5]
-    assert loss_and_gradient(w, x, y, 2)[1:] == pytest.approx(near, abs=1e-6)
+    loss = network_loss(2)
+    near = [(loss(w + d, x, y)[0] - loss(w - d, x, y)[0]) / 2e-5 for d in np.eye(11) * 1e-5]
+    assert loss(w, x, y)[1:] == pytest.approx(near, abs=1e-6)
 
 
 def test_decay_shrinks_weights_and_the_network_still_learns(spark):
@@ -26,6 +27,6 @@ def test_decay_shrinks_weights_and_the_network_still_learns(spark):
     assert np.linalg.norm(heavy.weights.toArray()) < 0.7 * np.linalg.norm(light.weights.toArray())
     scored = light.transform(df).withColumn("score", fraud.p_fraud())
     assert auc_table(scored).first()["auc"] > 0.95
-    own = loss_and_gradient(np.delete(light.weights.toArray(), np.arange(15, 27, 2)), points, np.array([r[2] for r in rows], float), 5)[0]
+    own = network_loss(5)(np.delete(light.weights.toArray(), np.arange(15, 27, 2)), points, np.array([r[2] for r in rows], float))[0]
     spark_loss = scored.agg(F.sum(-F.when(F.col("label") == 1, F.log("score")).otherwise(F.log1p(-F.col("score"))))).first()[0]
     assert spark_loss == pytest.approx(own)
