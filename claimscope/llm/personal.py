@@ -9,8 +9,9 @@ information of the two over the information of ``e`` itself:
     log2(n(e, t) * N / (n(e) * n(t))) / log2(N / n(e))
 
 with document counts ``n`` and ``N`` documents in all. It is 1 if the word never
-occurs without the identifier near it. Words above a first threshold are
-generalised to a class, words above a second one removed.
+occurs without the identifier near it, also where both occur only once: most
+identifiers do, and a single mention is enough to tell who is meant. Words above a
+first threshold are generalised to a class, words above a second one removed.
 
 All of it is DataFrame work; nothing runs in Python workers.
 """
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.documents import read_table, stored
+from claimscope.llm.documents import join_stored, read_table, stored
 
 #: Patterns by kind, in reporting order. Possessive quantifiers and the anchors before a
 #: run of word characters keep the search linear; they change no match.
@@ -35,8 +36,6 @@ TERM = r"[\p{L}\p{N}]{3,}+"
 
 #: Characters on each side of an identifier in which words count as near.
 NEAR_CHARS = 60
-#: Different surroundings in which a word must meet an identifier; copies of one text are one.
-MIN_CONTEXTS = 3
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 
@@ -116,33 +115,32 @@ def revealing_terms(rows: DataFrame, words: DataFrame) -> DataFrame:
     near = rows.select("row", F.explode("identifiers").alias("id")).select(
         "row", F.concat_ws(":", "id.kind", "id.value").alias("entity"), "id.start", "id.end", "id.begin", "id.around"
     )
-    near = with_matches(near, "around", TERM, "terms", "term").select("row", "entity", "start", "end", "begin", F.xxhash64("around").alias("context"), F.explode("terms").alias("term"))
+    near = with_matches(near, "around", TERM, "terms", "term").select("row", "entity", "start", "end", "begin", F.explode("terms").alias("term"))
     # whole words only: not those that the window cuts, nor the identifier itself
     first, last = F.col("begin") + F.col("term.start"), F.col("begin") + F.col("term.end")
-    near = near.select("row", "entity", "context", F.lower("term.value").alias("term"), "term.value", first.alias("first"), last.alias("last"), "start", "end", "begin")
+    near = near.select("row", "entity", F.lower("term.value").alias("term"), "term.value", first.alias("first"), last.alias("last"), "start", "end", "begin")
     near = near.filter(f"(last <= start or first >= end) and (first > begin or begin = 0) and last < end + {NEAR_CHARS}")
-    near = stored(near.select("row", "entity", "context", "term", "value", F.col("first").alias("start"), F.col("last").alias("end")), "near-terms")
-    together = near.groupBy("entity", "term").agg(F.countDistinct("row").alias("n_both"), F.countDistinct("context").alias("contexts"))
-    together = stored(together.filter(F.col("contexts") >= MIN_CONTEXTS), "near-pairs")
+    near = stored(near.select("row", "entity", "term", "value", F.col("first").alias("start"), F.col("last").alias("end")), "near-terms")
+    together = stored(near.groupBy("entity", "term").agg(F.countDistinct("row").alias("n_both")), "near-pairs")
     entities = rows.select("row", F.explode("identifiers").alias("id")).groupBy(F.concat_ws(":", "id.kind", "id.value").alias("entity")).agg(F.countDistinct("row").alias("n_entity"))
     terms = words.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     # counted before the join, which then meets each word once and not once a document
-    counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
+    counts = terms.groupBy("term").agg(F.count("*").alias("n_term")).join(together.select("term").distinct(), "term")
     total = float(max(rows.count(), 2))
-    rated = together.join(counts, "term").join(entities, "entity")
+    rated = join_stored(join_stored(together, stored(counts, "near-words"), "term"), stored(entities, "entities"), "entity")
     information = F.log2(F.lit(total) / F.col("n_entity"))
     shared = F.log2(F.col("n_both") * total / (F.col("n_entity").cast("double") * F.greatest("n_term", "n_both")))
     rated = rated.select("entity", "term", F.when(information > 0, shared / information).otherwise(0.0).alias("disclosure"))
     flagged = stored(rated.filter(F.col("disclosure") >= GENERALISE_AT), "revealing-terms")
-    return near.join(flagged, ["entity", "term"]).groupBy("row", "start", "end", "value").agg(F.max("disclosure").alias("disclosure"))
+    return join_stored(near, flagged, ["entity", "term"]).groupBy("row", "start", "end", "value").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every input row (in ``document``) with ``identifiers`` and ``terms``, the words that disclose them.
 
     Null text has neither. Repeated rows are repeated in the result and count as
-    documents each, but not as different surroundings. An empty table gives an
-    empty result. Texts of any length are read whole.
+    documents each. An empty table gives an empty result. Texts of any length are
+    read whole.
     """
     columns = docs.columns if keep is None else keep
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"), F.col("text").cast("string").alias("text"))

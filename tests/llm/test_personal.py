@@ -73,9 +73,16 @@ def test_words_that_only_occur_near_an_identifier_go(spark):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(rows)], "doc_id int, text string, n_chars int")
     clean = {r.doc_id: r.text for r in sanitise(docs).collect()}
     assert sanitise(docs).columns == docs.columns
-    assert clean[0] == "number 0 write to  today [EMAIL] or wait, entry 00x"
+    assert clean[0] == "number 0 write to  today [EMAIL] or wait, entry "
     assert clean[5] == rows[5]
-    assert clean[100] == "write Zebediah at [EMAIL]"  # nine copies are one piece of evidence
+    assert clean[100] == "write  at [EMAIL]"
+
+
+def test_a_single_mention_beside_an_identifier_is_enough(spark):
+    rows = ["please write to Zebediah at bob@example.org today"] + ["please write to someone today"] * 99
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id int, text string")
+    clean = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    assert clean[0] == "please write to  at [EMAIL] today" and clean[1] == rows[1]
 
 
 def test_empty_table(spark):
