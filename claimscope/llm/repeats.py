@@ -10,11 +10,15 @@ A byte goes if some 200-byte string that covers it also starts elsewhere.
    of the suffix array is extended backwards by each character in turn, breadth first, so the
    common prefixes of neighbouring suffixes turn up by increasing length. The search stops
    at 200; neighbours that are still together then share a whole window.
+   A passage that many texts share in different surroundings gives its minimiser more runs
+   than a search task can hold. Their windows are compared one by one, by hash.
 3. The windows found are laid over all copies of their run, and the bytes below are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -30,7 +34,7 @@ MIN_BYTES = 200
 GRAM = 32
 #: Minimiser positions of a window.
 REACH = MIN_BYTES - GRAM + 1
-#: Bytes of text that one search task gets.
+#: Bytes of text that one search task gets. A minimiser whose runs could fill an eighth of it is crowded.
 TASK_BYTES = 4_000_000
 #: Low bits of a sort key that hold a position (texts of up to 256 MB).
 _PLACE = np.uint64((1 << 28) - 1)
@@ -152,24 +156,52 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
     edges = np.flatnonzero(np.diff(np.concatenate(([0], found, [0]))))
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
     of = np.searchsorted(begins, edges[::2], "right") - 1
-    shift = rows["shift"].to_numpy()[of] - begins[of]
+    first = edges[::2] - begins[of]
     return pd.DataFrame(
-        {"minimiser": rows["minimiser"].to_numpy()[of], "content": rows["content"].to_numpy()[of], "first": edges[::2] + shift, "last": edges[1::2] - 1 + shift}
+        {"minimiser": rows["minimiser"].to_numpy()[of], "content": rows["content"].to_numpy()[of], "first": first, "last": edges[1::2] - 1 - begins[of]}
     )
 
 
-def _cut(text: str, runs: list[dict]) -> list[tuple]:
-    """Texts of runs; the windows of a crowded minimiser are dealt out by their distance from it."""
-    data, made = text.encode(), []
-    for r in runs:
-        for part in range(r["parts"]):
-            # windows whose minimiser lies between these distances behind their start
-            near, far = part * REACH // r["parts"], (part + 1) * REACH // r["parts"] - 1
-            first, last = max(0, r["lead"] - far), min(r["windows"] - 1, r["lead"] - near)
-            if first <= last:
-                begin = r["start"] + first
-                made.append((r["minimiser"], r["content"], part, first, data[begin : begin + last - first + MIN_BYTES]))
-    return made
+def _cut(text: str, runs: list[dict]) -> list:
+    """Minimiser, content and text of each run."""
+    data = text.encode()
+    texts = [data[r["start"] : r["start"] + r["windows"] + MIN_BYTES - 1] for r in runs]
+    return [[r["minimiser"] for r in runs], [r["content"] for r in runs], texts]
+
+
+def _windows(text: str, runs: list[dict]) -> list:
+    """Minimiser, content, number, distance from the minimiser, and hash of each window of the runs."""
+    minimiser, content, start, count, lead = (np.array([r[f.name] for r in runs], np.int64) for f in RUN)
+    first = spread(np.zeros(len(runs), np.int64), count)
+    at = np.repeat(start, count) + first
+    hashes = span_hashes(np.frombuffer(text.encode(), np.uint8), at, at + MIN_BYTES)
+    return [np.repeat(minimiser, count), np.repeat(content, count), first, np.repeat(lead, count) - first, hashes.view(np.int64)]
+
+
+def _of_runs(touched: DataFrame, wanted: DataFrame, make: Callable[[str, list[dict]], list], fields: dict[str, pa.DataType]) -> DataFrame:
+    """What ``make`` gives for the wanted runs of each text."""
+    runs = wanted.select("at.*", "minimiser", "content").groupBy("key").agg(F.collect_list(F.struct(*[f.name for f in RUN])).alias("runs"))
+
+    def compute(batches):
+        for batch in batches:
+            for text, some in zip(batch.column("text"), batch.column("runs")):
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(make(text.as_py(), some.as_py()), fields.values())], list(fields))
+
+    return touched.join(runs, "key").select("text", "runs").mapInArrow(compute, ", ".join(f"{n} {'binary' if k == pa.binary() else 'bigint'}" for n, k in fields.items()))
+
+
+def _crowded_repeats(touched: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Stretches of repeated windows in the wanted runs, from a count of equal windows; no task gets a whole minimiser."""
+    names = ("minimiser", "content", "first", "distance", "window")
+    windows = stored(_of_runs(touched, wanted, _windows, dict.fromkeys(names, pa.int64())), "crowded-windows")
+    same = ["minimiser", "distance", "window"]
+    repeated = stored(windows.groupBy(same).agg(F.count("*").alias("n")).filter("n > 1").select(same), "repeated-windows")
+    hits = join_stored(windows, repeated, same, "left_semi").groupBy("minimiser", "content").agg(F.collect_set("first").alias("at"))
+
+    def edges(step: int) -> Column:
+        return F.array_sort(F.filter("at", lambda x: ~F.array_contains("at", x + step)))
+
+    return hits.select("minimiser", "content", F.inline(F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))))
 
 
 def cleaned_texts(texts: DataFrame) -> DataFrame:
@@ -183,26 +215,18 @@ def cleaned_texts(texts: DataFrame) -> DataFrame:
     kinds = stored(
         met.groupBy("minimiser", "content").agg(F.sum("n").alias("n"), F.min(F.struct("key", "start", "windows", "lead")).alias("at")), "run-kinds"
     )
-    crowds = kinds.groupBy("minimiser").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    parts = F.least(F.ceil(F.col("kinds") * 2 * MIN_BYTES / TASK_BYTES), F.lit(REACH)).cast("int")
-    wanted = kinds.join(crowds.select("minimiser", parts.alias("parts")), "minimiser").select("at.*", "minimiser", "content", "parts")
-    wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("minimiser", "content", "start", "windows", "lead", "parts")).alias("runs"))
+    shared = stored(kinds.groupBy("minimiser").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "shared-minimisers")
+    crowded = F.col("kinds") * 2 * MIN_BYTES > TASK_BYTES / 8
     keys = stored(met.select("key").distinct(), "touched-keys")
     touched = stored(join_stored(texts, keys, "key", "left_semi").dropDuplicates(["key"]).select("key", "text"), "touched-texts")
 
-    def cut(batches):
-        names = ("minimiser", "content", "part", "shift", "text")
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        for batch in batches:
-            for text, some in zip(batch.column("text"), batch.column("runs")):
-                made = list(zip(*_cut(text.as_py(), some.as_py())))
-                if made:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(made, kinds)], names)
-
-    pieces = touched.join(wanted, "key").select("text", "runs").mapInArrow(cut, "minimiser bigint, content bigint, part bigint, shift bigint, text binary")
+    pieces = _of_runs(touched, kinds.join(shared.filter(~crowded), "minimiser"), _cut, {"minimiser": pa.int64(), "content": pa.int64(), "text": pa.binary()})
     tasks = int((kinds.count() * 2 * MIN_BYTES) // TASK_BYTES) + 1
-    task = F.pmod(F.xxhash64("minimiser", "part"), F.lit(tasks))
+    task = F.pmod(F.xxhash64("minimiser"), F.lit(tasks))
     found = pieces.groupBy(task.alias("task")).applyInPandas(lambda rows: _search(rows), "minimiser bigint, content bigint, first bigint, last bigint")
+    crowds = shared.filter(crowded)
+    if not crowds.isEmpty():
+        found = found.union(_crowded_repeats(touched, join_stored(kinds, crowds, "minimiser")))
     whole = kinds.filter("n > 1").select("minimiser", "content", F.lit(0).cast("long").alias("first"), (F.col("at.windows") - 1).alias("last"))
     hits = met.join(found.union(whole), ["minimiser", "content"])
     spans = hits.groupBy("key").agg(

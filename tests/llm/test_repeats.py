@@ -54,6 +54,25 @@ def test_removal_equals_a_plain_search(spark, scratch, monkeypatch, task_bytes):
     assert got == dict(enumerate(plain(rows)))
 
 
+def test_no_search_task_gets_all_texts_that_share_a_passage(spark, monkeypatch):
+    some, search = random.Random(3), repeats._search
+
+    def prose(n):
+        return "".join(some.choices("abcdefgh ", k=n))
+
+    def bounded(rows):
+        assert rows["text"].str.len().sum() <= 40_000
+        return search(rows)
+
+    monkeypatch.setattr(repeats, "TASK_BYTES", 40_000)
+    monkeypatch.setattr(repeats, "_search", bounded)
+    often, twice = prose(300), prose(300)
+    rows = [prose(250) + often + prose(250) for _ in range(1000)] + [prose(250) + twice + prose(250) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id int, text string")
+    got = {r.document.doc_id: r for r in repeats.without_repeats(docs).collect()}
+    assert len(got) == len(rows) and all(r.n_spans == 1 and 300 <= r.n_removed < 320 for r in got.values())
+
+
 def test_clashing_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "mine"), (None, None, "mine")], "doc_id int, text string, kept string")
     assert [r.document.kept for r in repeats.without_repeats(docs).collect()] == ["mine", "mine"]
