@@ -30,10 +30,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_VALUE = 6
 
-#: An encoded stretch of a layer: what to look for before searching, and the stretch itself.
+#: Encoded parts of a layer.
 URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-UNBROKEN = re.compile(r"""[^\s"'<>]+""")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Decompressed data is scanned in pieces of this size, each with the end of the one before.
 PIECE, OVERLAP = 1 << 20, 1 << 12
@@ -72,18 +71,17 @@ class Layer:
         return (self.starts[start], self.ends[end - 1]) if self.starts is not None else self.whole
 
 
-def _escapes(layer: Layer, start: int, end: int, pattern: re.Pattern, name: str) -> Layer:
-    """The stretch with its escapes replaced, each new character placed on the escapes it came from."""
-    pieces, starts, ends, at = [], [], [], start
+def _escapes(layer: Layer, pattern: re.Pattern, name: str) -> Layer:
+    """The layer with its escapes replaced, each new character placed on the escapes it came from."""
+    placed, pieces, starts, ends, at = layer.starts is not None, [], [], [], 0
 
     def copy(a: int, b: int) -> None:
         pieces.append(layer.text[a:b])
-        for k in range(a, b):
-            s, e = layer.place(k, k + 1)
-            starts.append(s)
-            ends.append(e)
+        if placed:
+            starts.extend(layer.starts[a:b])
+            ends.extend(layer.ends[a:b])
 
-    for m in pattern.finditer(layer.text, start, end):
+    for m in pattern.finditer(layer.text):
         copy(at, m.start())
         raw = m.group()
         if raw[0] == "%" or raw[1] == "x":
@@ -92,11 +90,12 @@ def _escapes(layer: Layer, start: int, end: int, pattern: re.Pattern, name: str)
             made = bytes.fromhex(raw.replace("\\u", "")).decode("utf-16-be", "replace")
         s, e = layer.place(m.start(), m.end())
         pieces.append(made)
-        starts += [s] * len(made)
-        ends += [e] * len(made)
+        if placed:
+            starts += [s] * len(made)
+            ends += [e] * len(made)
         at = m.end()
-    copy(at, end)
-    return Layer("".join(pieces), starts, ends, layer.place(start, end), f"{layer.via}>{name}".lstrip(">"))
+    copy(at, len(layer.text))
+    return Layer("".join(pieces), starts if placed else None, ends if placed else None, layer.whole, f"{layer.via}>{name}".lstrip(">"))
 
 
 def _inflated(data: bytes) -> Iterator[str]:
@@ -137,9 +136,7 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers one decoding step below."""
     for pattern, name, sign in ((URL_ESCAPE, "url", "%"), (UNICODE_ESCAPE, "unicode", "\\")):
         if sign in layer.text and pattern.search(layer.text):
-            for m in UNBROKEN.finditer(layer.text):
-                if pattern.search(layer.text, m.start(), m.end()):
-                    yield _escapes(layer, m.start(), m.end(), pattern, name)
+            yield _escapes(layer, pattern, name)  # whole: a name and its value may stand apart
     for m in BASE64.finditer(layer.text):
         for name, text in _base64(m.group()):
             yield Layer(text, None, None, layer.place(m.start(), m.end()), f"{layer.via}>{name}".lstrip(">"))

@@ -37,6 +37,12 @@ def test_wrapped_secrets_are_placed_on_their_wrapping(wrap):
         assert len(spans) == text.count(inner) and all(s and s in inner for s in spans)
 
 
+@pytest.mark.parametrize("secret", ['pass\\u0077ord": "hunter-two-42', "api%5Fkey = abcdef123456", "toke\\x6e : 'abcdef123456"])
+def test_an_escaped_name_still_belongs_to_its_value(secret):
+    text = f'{{"{secret}"}}'
+    assert [(kind, text[start:end]) for kind, start, end, via in find_in_text(text)] == [("assign", secret)]
+
+
 def test_odd_texts(spark):
     texts = [None, "", "%", "%zz \\u12", "A" * 300_000, "%41" * 20_000, "a" * 100_000 + " " + KEY, base64.b64encode(b"\x1f\x8bnot gzip data here").decode()]
     docs = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts * 2)], "doc_id int, text string, secrets string")
