@@ -34,6 +34,9 @@ MIN_VALUE = 6
 URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Lines of base64 below each other, and one of them.
+BASE64_LINES = re.compile(r"""[A-Za-z0-9+/_-]{16,}+={0,2}+(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++={0,2}+(?=[\x20\t]*+(?:[\r\n"'`<>,;)]|\Z)))*+""")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: Decompressed data is scanned in pieces of this size, each with the end of the one before.
 PIECE, OVERLAP = 1 << 20, 1 << 12
 
@@ -114,7 +117,7 @@ def _inflated(data: bytes) -> Iterator[str]:
 
 
 def _base64(raw: str) -> Iterator[tuple[str, str]]:
-    """Name and text of what a base64 stretch holds, if it is compressed data or readable text."""
+    """Name and text of what a base64 stretch holds, if it is compressed data or UTF-8."""
     body = raw.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3), validate=True)
@@ -125,11 +128,28 @@ def _base64(raw: str) -> Iterator[tuple[str, str]]:
             yield "base64>zlib", text
         return
     try:
-        text = data.decode("utf-8")
+        yield "base64", data.decode("utf-8")
     except UnicodeDecodeError:
         return
-    if all(c.isprintable() or c in "\t\r\n" for c in text):
-        yield "base64", text
+
+
+def _wrapped(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Base64 that goes on over several lines: span and lines. All lines but the last are equally long."""
+    for m in BASE64_LINES.finditer(text):
+        lines = list(BASE64_LINE.finditer(text, m.start(), m.end()))
+        size, first = [len(x.group()) for x in lines], 0
+        while first < len(lines) - 1:
+            # the first line may begin after other text
+            width = size[first] if first else max(size[:2])
+            last = first
+            while last + 1 < len(lines) and lines[last].group()[-1] != "=" and (last == first or size[last] == width) and size[last + 1] <= width:
+                last += 1
+            if last > first:
+                yield lines[first].start(), lines[last].end(), [x.group() for x in lines[first : last + 1]]
+            if size[first] < width:
+                first += 1
+            else:  # a shorter line may also begin the next stretch
+                first = last if last > first and size[last] < width else last + 1
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -140,6 +160,15 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
     for m in BASE64.finditer(layer.text):
         for name, text in _base64(m.group()):
             yield Layer(text, None, None, layer.place(m.start(), m.end()), f"{layer.via}>{name}".lstrip(">"))
+    for start, end, lines in _wrapped(layer.text):
+        # a word on the line below may look like the last line
+        for some in (lines, lines[:-1]):
+            made = False
+            for name, text in _base64("".join(some)):
+                made = True
+                yield Layer(text, None, None, layer.place(start, end), f"{layer.via}>{name}".lstrip(">"))
+            if made:
+                break
 
 
 def find_in_text(text: str | None) -> list[tuple[str, int, int, str]]:

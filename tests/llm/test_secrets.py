@@ -2,7 +2,9 @@
 
 import base64
 import gzip
+import random
 import re
+import zlib
 from urllib.parse import quote
 
 import pytest
@@ -37,6 +39,22 @@ def test_wrapped_secrets_are_placed_on_their_wrapping(wrap):
         assert len(spans) == text.count(inner) and all(s and s in inner for s in spans)
 
 
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+@pytest.mark.parametrize("around", ["{}", "data: {}\n", "short\n\n  {}\nThanks\n", "A" * 100 + "\n{}\n" + "B" * 30])
+def test_base64_over_several_lines(width, pack, around):
+    noise = "".join(random.Random(1).choices("abcdefgh é", k=150))
+    coded = base64.b64encode(pack(f'{noise} password="hunter-two-42" {noise}'.encode())).decode()
+    text = around.format("\r\n".join(coded[i : i + width] for i in range(0, len(coded), width)))
+    assert "assign" in [kind for kind, _, _, via in find_in_text(text) if via]
+
+
+@pytest.mark.parametrize("mark", ["\u00a0", "\ufeff", "\u200b", "\0"])
+def test_unprintable_characters_hide_nothing(mark):
+    text = base64.b64encode(f"{mark}password=hunter-two-42".encode()).decode()
+    assert find_in_text(text) == [("assign", 0, len(text), "base64")]
+
+
 @pytest.mark.parametrize("secret", ['pass\\u0077ord": "hunter-two-42', "api%5Fkey = abcdef123456", "toke\\x6e : 'abcdef123456"])
 def test_an_escaped_name_still_belongs_to_its_value(secret):
     text = f'{{"{secret}"}}'
