@@ -82,7 +82,7 @@ RULES = [
 BEGIN = re.compile(r"(?:^|(?<=[.:;!?])[^\w\s]*\s)\s*(?:(?:\(?\d+[.)]|[*#/-]+)\s+)?(?=\w)", re.M)
 END = re.compile(r"""[.:;!?]["')*_]*(?=\s|$)|(?=\n\s*\n)|\Z""")
 #: Every known sentence holds one of these.
-SIGNS = re.compile("licen[sc]e|permission|redistribut|copyright|warranty|public domain|compliance", re.I)
+SIGNS = re.compile(r"licen[sc]e|permission|redistribut|copyright|warranty|public[\W_]+domain|compliance|(?:released|distributed|available)[\W_]+under", re.I)
 
 
 def normalised(sentence: str) -> str:

@@ -2,7 +2,11 @@
 
 import textwrap
 
-from claimscope.llm.licenses import SENTENCES, find_licenses
+from claimscope.llm.licenses import KNOWN, SENTENCES, SIGNS, find_licenses
+
+
+def test_every_known_sentence_passes_the_quick_test():
+    assert [s for s in KNOWN if not SIGNS.search(s)] == []
 
 
 def test_licences(spark):
@@ -15,6 +19,9 @@ def test_licences(spark):
         ("A license to write, and permission to leave.", []),
         ("Some words.***\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
         ("No full stop before\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("Released under GPLv3.", ["GPL-3.0"]),
+        ("Distributed\nunder CC BY 4.0.", ["CC-BY-4.0"]),
+        ("Available under Apache-2.0.", ["Apache-2.0"]),
         ("Released under the MIT Licence.\nReleased under the MIT License.", ["MIT", "MIT"]),
         (textwrap.fill(quote("mit-grant", "mit-notice", "mit-warranty"), 70), ["MIT"]),
         (quote("bsd-grant") + "\n\n1. " + quote("bsd-source") + "\n2. " + quote("bsd-binary"), ["BSD-2-Clause"]),
