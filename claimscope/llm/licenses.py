@@ -28,6 +28,7 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-terms": "you may not use this file except in compliance with the License.",
     "gpl-grant-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
@@ -35,6 +36,31 @@ SENTENCES = {
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 }
+#: GNU licences whose headers differ only in name and version: title and versions by short name.
+GNU = [
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+]
+GNU_GRANT = "This program is free software: you can redistribute it and/or modify it under the terms of the "
+#: Ends of such a header for one version, and for later ones too.
+GNU_TERMS = {
+    "only": (
+        "{title} as published by the Free Software Foundation, version {version} of the License.",
+        "{title} as published by the Free Software Foundation, either version {version} of the License.",
+        "{title} as published by the Free Software Foundation, version {version}.",
+        "{title} version {version} as published by the Free Software Foundation.",
+        "{title}, version {version}, as published by the Free Software Foundation.",
+        "{title} version {version} only, as published by the Free Software Foundation.",
+    ),
+    "or-later": (
+        "{title} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        "{title} as published by the Free Software Foundation, either version {version}, or (at your option) any later version.",
+        "{title} as published by the Free Software Foundation, version {version} of the License, or (at your option) any later version.",
+    ),
+}
+GNU_IDS = {(short, version, kind): f"{short}-{version if '.' in version else version + '.0'}-{kind}" for short, _, versions in GNU for version in versions for kind in GNU_TERMS}
 #: Ways to name a licence in one sentence, and names in use by SPDX identifier.
 REFERENCES = ("Licensed under {}", "Released under {}", "Distributed under {}", "Available under {}", "This work is licensed under {}", "This software is licensed under {}", "This project is licensed under {}", "This content is licensed under {}")
 NAMES = {
@@ -65,6 +91,7 @@ NAMES = {
 #: Licence and the sentences that make it up, in reading order; earlier rules win.
 RULES = [
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice", "mit-warranty")),
     ("MIT", ("mit-grant", "mit-notice")),
@@ -75,8 +102,12 @@ RULES = [
     ("GPL-3.0-or-later", ("gpl-grant-3",)),
     ("MPL-2.0", ("mpl-terms",)),
     ("Unlicense", ("unlicense-grant",)),
+    *[(name, (f"grant-{name}",)) for name in GNU_IDS.values()],
     *[(name, (f"named-{name}",)) for name in NAMES],
 ]
+#: A licence expression in a file header; it fills the rest of its line, but for the end of a comment.
+SPDX = re.compile(r"""SPDX-License-Identifier:[\x20\t]*([(\x20]*[A-Za-z0-9][\w.+-]*(?:[)\x20]+(?:AND|OR|WITH)[(\x20]+[A-Za-z0-9][\w.+-]*)*)(?=[)\x20\t]*(?:[\r\n"'`]|\*/|\*\)|-->|#\}|\Z))""", re.I)
+SPDX_NAMES = {name.lower(): name for name, _ in RULES}
 
 #: A sentence starts a line or follows an end mark (list marks are skipped); it ends at an end mark before white space.
 BEGIN = re.compile(r"(?:^|(?<=[.:;!?])[^\w\s]*\s)\s*(?:(?:\(?\d+[.)]|[*#/-]+)\s+)?(?=\w)", re.M)
@@ -85,15 +116,32 @@ END = re.compile(r"""[.:;!?]["')*_]*(?=\s|$)|(?=\n\s*\n)|\Z""")
 SIGNS = re.compile(r"licen[sc]e|permission|redistribut|copyright|warranty|public[\W_]+domain|compliance|(?:released|distributed|available)[\W_]+under", re.I)
 
 
+#: Normalised beginnings that name a holder or a program, and the wording that stands for all of them.
+HOLDERS = [
+    (re.compile("^neither (?:the )?names? of .+? nor (?:the )?names? of (?:(?:its|their|his|her|any|the|other) )*contributors"), "neither the name of the copyright holder nor the names of its contributors"),
+    (re.compile("^.{1,80}? is free software you can redistribute it and or modify it under "), "this program is free software you can redistribute it and or modify it under "),
+]
+#: Such a name may hold a full stop, which does not end the sentence.
+IN_NAME = re.compile(r"neither\s+(?:the\s+)?names?\s+of\b(?!.*\snor\s)", re.I | re.S)
+
+
 def normalised(sentence: str) -> str:
-    """Lower-case words and numbers with single spaces; one spelling of licence, and no article before a name."""
+    """Lower-case words and numbers with single spaces; one spelling of licence, no article before a name, one name for all holders."""
     words = re.sub(r"[\W_]+", " ", sentence.lower()).strip().replace("licence", "license").replace("licenced", "licensed")
-    return re.sub(r"\b(under) (?:the terms of )?(?:the |an |a )", r"\1 ", words)
+    words = re.sub(r"\b(under) (?:the terms of )?(?:the |an |a )", r"\1 ", words)
+    for pattern, common in HOLDERS:
+        words = pattern.sub(common, words)
+    return words
 
 
 def known_sentences() -> dict[str, str]:
     """Identifier of each known sentence by its normalised wording."""
     known = {normalised(text): name for name, text in SENTENCES.items()}
+    for short, title, versions in GNU:
+        for version in versions:
+            for kind, ends in GNU_TERMS.items():
+                for end in ends:
+                    known.setdefault(normalised(GNU_GRANT + end.format(title=title, version=version)), f"grant-{GNU_IDS[short, version, kind]}")
     for name, titles in NAMES.items():
         for title in titles:
             for way in REFERENCES:
@@ -117,10 +165,28 @@ def sentence_ids(text: str) -> Iterator[tuple[str, int, int]]:
             if name:
                 past = end.end()
                 yield name, begin.end(), past
-            if name or end.end() - begin.end() > 2 and end.group() not in (";", ":"):
+            if name or end.end() - begin.end() > 2 and end.group() not in (";", ":") and not IN_NAME.match(text, begin.end(), end.end()):
                 break
 
 
+def spdx_names(text: str) -> Iterator[dict]:
+    """Licences in the SPDX lines of file headers, without exceptions to them."""
+    for m in SPDX.finditer(text):
+        before = ""
+        for word in re.finditer(r"[A-Za-z0-9](?:[\w.+-]*[\w+])?", m.group(1)):
+            name = word.group()
+            if name.upper() not in ("AND", "OR", "WITH", "NONE", "NOASSERTION") and before != "WITH":
+                yield {"license": SPDX_NAMES.get(name.lower(), name), "start": m.start(1) + word.start(), "end": m.start(1) + word.end()}
+            before = name.upper()
+
+
+def licenses_in(text: str | None) -> list[dict]:
+    """All licences of a text, in reading order."""
+    if not text or not SIGNS.search(text):
+        return []
+    return sorted([*match_rules(list(sentence_ids(text))), *spdx_names(text)], key=lambda x: x["start"])
+
+
 def match_rules(ids: list[tuple[str, int, int]]) -> list[dict]:
     """Licences with the span of their sentences; sentences that no rule wants are passed over."""
     found, k = [], 0
@@ -152,7 +218,7 @@ def find_licenses(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def compute(text: pa.Array) -> dict[str, pa.Array]:
-        return {"licenses": pa.array([match_rules(list(sentence_ids(t))) if t and SIGNS.search(t) else [] for t in text.to_pylist()], kind)}
+        return {"licenses": pa.array([licenses_in(t) for t in text.to_pylist()], kind)}
 
     return annotate(docs, compute, LICENSES, keep)
 

@@ -13,6 +13,9 @@ def test_licences(spark):
     def quote(*names):
         return " ".join(SENTENCES[n] for n in names)
 
+    def gnu(program, title, version):
+        return f"{program} is free software; you can redistribute it and/or modify it under the terms of the GNU {title} Public License as published by the Free Software Foundation{version}"
+
     cases = [
         (None, []),
         ("", []),
@@ -28,6 +31,17 @@ def test_licences(spark):
         (quote("bsd-grant") + "\n* " + quote("bsd-source") + "\n* " + quote("bsd-binary") + "\n* " + quote("bsd-names"), ["BSD-3-Clause"]),
         (quote("apache-grant", "apache-terms"), ["Apache-2.0"]),
         (quote("bsd-names", "bsd-grant"), []),
+        *[
+            (quote("bsd-grant", "bsd-source", "bsd-binary") + "\n3. " + SENTENCES["bsd-names"].replace("the copyright holder", holder), ["BSD-3-Clause"])
+            for holder in ("Example Inc.", "the University of Example, Ltd. and Co.", "Example")
+        ],
+        (quote("bsd-grant", "bsd-source", "bsd-binary", "bsd-author"), ["BSD-3-Clause"]),
+        (gnu("This library", "Lesser General", "; either version 2.1 of the License, or (at your option) any later version."), ["LGPL-2.1-or-later"]),
+        (gnu("Example", "Affero General", ", either version 3 of the License, or\n(at your option) any later version."), ["AGPL-3.0-or-later"]),
+        (gnu("This program", "General", "; version 2 of the License."), ["GPL-2.0-only"]),
+        ("// SPDX-License-Identifier: MIT\nint main;", ["MIT"]),
+        ("/* SPDX-License-Identifier: (gpl-2.0-only WITH Linux-syscall-note) OR Zlib */", ["GPL-2.0-only", "Zlib"]),
+        ("Write SPDX-License-Identifier: and then the name.", []),
         (quote("gpl-grant-2"), ["GPL-2.0-or-later"]),
         ("license " * 50_000 + ". Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
     ]
