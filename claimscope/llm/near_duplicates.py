@@ -241,10 +241,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest ``doc_id`` stays."""
-    groups = near_duplicate_groups(docs)
-    gone = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return join_stored(docs, gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents without near duplicates: of each group the one with the smallest ``doc_id`` stays, in one row.
+
+    Rows without a ``doc_id`` are known by their text: equal ones are one document,
+    which stays only where no document with a ``doc_id`` is in its group.
+    """
+    columns, text = [F.col(f"`{c}`") for c in docs.columns], F.col("text").cast("string")
+    # ids made from texts come after all given ones, short of ids near the largest number
+    made = F.lit((1 << 63) - 1) - F.shiftrightunsigned(F.xxhash64(text), 2)
+    rows = docs.select(F.struct(*columns).alias("document"), F.coalesce(F.col("doc_id").cast("long"), made).alias("doc_id"), text.alias("text"))
+    ids = near_duplicate_groups(rows).groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("gone"), F.count("*").alias("n"))
+    marked = stored(ids.filter("gone or n > 1"), "near-duplicates")
+    kept = join_stored(rows, marked.select("doc_id"), "doc_id", "left_anti").select("document")
+    repeated = marked.filter("not gone").select("doc_id")
+    if not repeated.isEmpty():
+        one = join_stored(rows, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("document", F.xxhash64("text")).alias("document"))
+        kept = kept.union(one.select("document"))
+    return kept.select(*[F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

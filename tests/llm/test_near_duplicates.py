@@ -65,3 +65,11 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicate_groups(docs).collect())
     assert got == [(0, 0), (0, 1), (1, 1), (1, 1), (2, 2)]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_repeated_and_unnamed_copies(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("ab", "cd", "ef"))
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (5, three), (None, three + " more"), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = keep_one_of_each(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two), (5, three), (7, "")], key=str)
