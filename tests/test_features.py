@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimscope.plans.features import combo_name, provider_matrix
+from claimscope.plans.features import combo_name, provider_matrix, race_flag
 from claimscope.plans.sql import BENES_SQL, STACKED_CLAIMS_SQL
 from tests.oracle import assert_same
 
@@ -94,3 +94,10 @@ def test_aggregate_table_keeps_every_level_and_flags_unknown_beneficiaries(spark
     assert rows["A"].ClaimID_count == 2 and rows["A"].AttendingPhysician_count == 1 and rows["A"].Alive_sum == 4
     assert rows["B"].Alive_sum is None and rows["B"].InscClaimAmtReimbursed_sum == 20
     assert [r.Provider for r in complete_case_table(spark, str(tmp_path)).collect()] == ["A"]
+
+
+def test_an_unknown_race_code_is_an_error(spark):
+    races = spark.createDataFrame([(1,), (2,), (5,), (None,)], "Race int")
+    assert [r[0] for r in races.select(race_flag(2)).collect()] == [0, 1, 0, 0]
+    with pytest.raises(Exception, match="race code 4"):
+        spark.createDataFrame([(4,)], "Race int").select(race_flag(2)).collect()
