@@ -8,15 +8,12 @@ one value per feature.
 
 Where Spark ML lacks an option the fraud models call for, the closest Spark
 form is used and stated in the docstring: a depth cap for the forest's leaf
-limit, a validation error for the out-of-bag error, and random Fourier features
-with a linear SVM for the RBF kernel.
+limit, and random Fourier features with a linear SVM for the RBF kernel.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,7 +23,6 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassificationModel,
-    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -37,7 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from claimscope.models.bagging import accuracy_losses, fit_bagged, out_of_bag_error
 from claimscope.models.network import fit_network
+from claimscope.models.votes import with_votes
 from claimscope.operators.evaluation import auc_table, best_threshold, confusion_cells, metric_columns, predict, roc_points
 from claimscope.operators.sampling import fold_assignment, hash_order
 from claimscope.plans.evaluation import apply_scaler, robust_scaler, split_random, split_stratified
@@ -230,54 +228,51 @@ def fit_rf(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_votes(model, data).select("Provider", "split", F.col("label").cast("int"), F.col("votes").alias("probability"))
 
 
-def with_votes(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
-    """Add ``votes``, the share of trees whose leaf predicts class 1.
-
-    Spark's own probability averages the class shares of the leaves instead. A tree's
-    description lists the classes of its leaves in the order of their numbers.
-    """
-    classes = [[float(c) for c in re.findall(r"Predict: (\S+)", tree.toDebugString)] for tree in model.trees]
-    table = F.from_json(F.lit(json.dumps(classes)), "array<array<double>>")
-    leaves = vector_to_array(F.col("_leaves"))
-    votes = F.zip_with(leaves, table, lambda leaf, of_tree: F.get(of_tree, leaf.cast("int")))
-    scored = model.copy().setLeafCol("_leaves").transform(df)
-    return scored.withColumn("votes", F.aggregate(votes, F.lit(0.0), lambda a, v: a + v) / len(classes)).drop("_leaves")
-
-
 def tune_rf(spark: SparkSession, base_dir: str, step: float = 1.2, improve: float = 0.001, trees: int = RF_TREES) -> DataFrame:
-    """Search candidate features per split from floor(sqrt(p)) by factor ``step`` while the error improves.
+    """Search candidate features per split from floor(sqrt(p)) by factor ``step`` while the out-of-bag error improves.
 
-    Spark forests do not keep out-of-bag samples, so the error of each candidate
-    is measured on the providers outside the training part of the forest that it tunes.
+    The error of each candidate is measured on the training providers, each judged by the trees grown without it.
     """
     data, feats = _rf_data(spark, base_dir)
-    train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") != "train")
-    p = len(feats)
+    train = materialize(data.where(F.col("split") == "train").select("Provider", "label", "features"))
     errors: dict[int, float] = {}
 
     def err(m: int) -> float:
         if m not in errors:
-            model = forest(trees=trees, mtry=m, n_features=p).fit(train)
-            pred = model.transform(valid)
-            errors[m] = pred.agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))).first()[0] or 0.0
+            errors[m] = out_of_bag_error(fit_bagged(train, forest(mtry=m, n_features=len(feats)), trees, SEED), train)
         return errors[m]
 
-    start = max(1, int(math.floor(math.sqrt(p))))
-    base_err = err(start)
+    start = max(1, math.isqrt(len(feats)))
     for direction in (1, -1):
-        cur, cur_err = start, base_err
+        best = start
         while True:
-            nxt = int(round(cur * step)) if direction == 1 else int(round(cur / step))
-            if nxt == cur:
-                nxt = cur + direction
-            if nxt < 1 or nxt > p:
-                break
-            e = err(nxt)
-            if cur_err == 0 or (cur_err - e) / cur_err <= improve:
+            tried = round(best * step**direction)
+            tried = tried if tried != best else best + direction
+            if not 1 <= tried <= len(feats) or err(best) == 0 or err(best) - err(tried) <= improve * err(best):
                 break
-            cur, cur_err = nxt, e
-    rows = sorted((m, float(e)) for m, e in errors.items())
-    return spark.createDataFrame(rows, "mtry int, oob_error double")
+            best = tried
+    err(start)
+    return spark.createDataFrame(sorted(errors.items()), "mtry int, oob_error double")
+
+
+def rf_accuracy_importance(spark: SparkSession, base_dir: str, trees: int = RF_TREES) -> DataFrame:
+    """Accuracy that the forest loses when a feature is shuffled: mean over the trees, and the same in standard errors.
+
+    Each tree is judged on the training providers that its bootstrap sample left out.
+    """
+    data, feats = _rf_data(spark, base_dir)
+    train = materialize(data.where(F.col("split") == "train").select("Provider", "label", "features"))
+    bagged = fit_bagged(train, forest(n_features=len(feats)), trees, SEED)
+    return loss_table(accuracy_losses(bagged, train, feats, SEED))
+
+
+def loss_table(losses: DataFrame) -> DataFrame:
+    """``feature, importance, scaled, rank`` from the losses of each tree; one row per feature."""
+    error = F.stddev_samp("loss") / F.sqrt(F.count("loss"))
+    found = losses.groupBy("feature").agg(F.avg("loss").alias("importance"), error.alias("error"))
+    scaled = F.when(F.col("error") > 0, F.col("importance") / F.col("error")).otherwise(0.0)
+    ranked = sorted(found.select("feature", "importance", scaled.alias("scaled")).collect(), key=lambda r: (-r.scaled, r.feature))
+    return losses.sparkSession.createDataFrame([(*r, k + 1) for k, r in enumerate(ranked)], "feature string, importance double, scaled double, rank int")
 
 
 def rf_importance(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -438,7 +433,8 @@ def cv_metrics(spark: SparkSession, base_dir: str, folds: int = 10) -> DataFrame
 
     def fold_scores(k: int) -> DataFrame:
         model = forest(n_features=len(feats)).fit(data.where(F.col("fold") != k))
-        return model.transform(data.where(F.col("fold") == k)).select("fold", "label", "prediction", p_fraud().alias("probability"))
+        scored = with_votes(model, data.where(F.col("fold") == k))
+        return scored.select("fold", "label", (F.col("votes") > 0.5).cast("double").alias("prediction"), F.col("votes").alias("probability"))
 
     # The fold fits are independent Spark jobs; they are submitted concurrently.
     with ThreadPoolExecutor(max_workers=folds) as pool:
