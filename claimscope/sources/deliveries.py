@@ -7,6 +7,9 @@ be used become null and are counted, and such rows never change a stored claim.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +75,11 @@ def scan_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_rows(read_table(spark, base_dir, "claim_delivery")).drop("delivered")
 
 
+def usable_row() -> Column:
+    """Whether a typed row can change stored claims: no unusable value, and all that stored claims always have."""
+    return reduce(and_, [F.col(c).isNotNull() for c in REQUIRED], F.col("bad_values") == 0)
+
+
 def refreshed(stored: DataFrame, usable: DataFrame) -> DataFrame:
     """Stored claims after the delivered rows, applied by ``line_id``; ``change`` is added, replaced or kept.
 
@@ -92,10 +100,7 @@ def claims_refresh(spark: SparkSession, base_dir: str, path: str | None = None,
     Both go to new folders under the checkpoint folder unless paths are given.
     """
     rows = typed_rows(read_table(spark, base_dir, "claim_delivery"))
-    usable = F.col("bad_values") == 0
-    for c in REQUIRED:
-        usable = usable & F.col(c).isNotNull()
-    rows.filter(~usable).write.parquet(quarantine or work_dir(spark, "quarantined-claims"))
+    rows.filter(~usable_row()).write.parquet(quarantine or work_dir(spark, "quarantined-claims"))
     path = path or work_dir(spark, "refreshed-claims")
-    refreshed(read_table(spark, base_dir, "inpatient_claims"), rows.filter(usable)).write.parquet(path)
+    refreshed(read_table(spark, base_dir, "inpatient_claims"), rows.filter(usable_row())).write.parquet(path)
     return spark.read.parquet(path)
