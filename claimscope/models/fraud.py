@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from claimscope.models.bagging import accuracy_losses, fit_bagged, out_of_bag_error
-from claimscope.models.network import fit_network
+from claimscope.models.network import fit_network, input_derivatives
 from claimscope.models.votes import with_votes
 from claimscope.operators.evaluation import auc_table, best_threshold, confusion_cells, metric_columns, predict, roc_points
 from claimscope.operators.sampling import fold_assignment, hash_order
@@ -353,6 +353,15 @@ def mlp_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(f, float(v)) for f, v in zip(top, imp)], "feature string, importance double")
 
 
+def mlp_derivatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the fraud probability of the training providers reacts to each network input: mean, deviation and mean square of its derivative."""
+    data, top = _mlp_inputs(spark, base_dir)
+    train = materialize(data.where(F.col("split") == "train"))
+    found = input_derivatives(mlp(train), train)
+    rows = [(f, float(m), math.sqrt(max(0.0, sq - m * m)), float(sq)) for f, (m, sq) in zip(top, found)]
+    return spark.createDataFrame(rows, "feature string, mean double, deviation double, mean_square double")
+
+
 # --------------------------------------------------------------------------- RBF SVM
 def fourier_map(n_in: int, gamma: float, dims: int = SVM_FOURIER, seed: int = SEED):
     """Random Fourier features for the kernel exp(-gamma * |x - y|^2) (Rahimi and Recht, 2007)."""

@@ -89,3 +89,23 @@ def fit_network(train: DataFrame, hidden: int = 5, decay: float = 1.0, max_iter:
     both = np.concatenate((first, np.stack((np.zeros(hidden + 1), out), 1).ravel()))
     holder = MultilayerPerceptronClassifier(layers=[inputs, hidden, 2], maxIter=0, initialWeights=Vectors.dense(both))
     return holder.fit(train)
+
+
+def input_derivatives(model: MultilayerPerceptronClassificationModel, rows: DataFrame) -> np.ndarray:
+    """Mean and mean square of the derivative of the class 1 probability by each input, over the ``features`` of all rows."""
+    inputs, hidden, _ = model.getLayers()
+    into, bias, out, last = np.split(model.weights.toArray(), np.cumsum([inputs * hidden, hidden, 2 * hidden]))
+    into, out, last = into.reshape(inputs, hidden), np.diff(out.reshape(hidden, 2))[:, 0], float(np.diff(last)[0])
+
+    def part(batches):
+        for b in batches:
+            if len(b):
+                units = 1 / (1 + np.exp(-np.clip(np.vstack(b.x.to_numpy()) @ into + bias, -500, 500)))
+                p = 1 / (1 + np.exp(-np.clip(units @ out + last, -500, 500)))
+                slope = (p * (1 - p))[:, None] * ((units * (1 - units) * out) @ into.T)
+                yield pd.DataFrame({"n": [len(b)], "sums": [slope.sum(0)], "squares": [(slope**2).sum(0)]})
+
+    sums = rows.select(vector_to_array("features").alias("x")).mapInPandas(part, "n bigint, sums array<double>, squares array<double>")
+    each = sums.select("n", F.posexplode(F.arrays_zip("sums", "squares")).alias("input", "s"))
+    found = each.groupBy("input").agg(F.sum("s.sums") / F.sum("n"), F.sum("s.squares") / F.sum("n")).collect()
+    return np.array([tuple(r)[1:] for r in sorted(found)]).reshape(-1, 2)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscope.operators.ranking import row_ranks
@@ -196,6 +196,38 @@ SELECT r.label, n.node_group, CAST(r.hop AS INTEGER) AS hop FROM r JOIN n ON r.l
 """
 
 
+def sampled_hops(edges: DataFrame, seeds: DataFrame, hops: int = 2, fanout: int = 10, seed: int = 100) -> DataFrame:
+    """``hop, node, neighbour, degree``: neighbours that nodes pick at random, starting from ``seeds`` (column ``node``).
+
+    ``edges`` (``src, dst``) are taken as undirected, and repeats as one. A node picks up to
+    ``fanout`` neighbours, once, at the hop after the one that first reached it. The picks
+    are the neighbours with the smallest hashes, so each partition sends on only its own
+    smallest ones and a hub costs no more than other nodes.
+    """
+    checkpoint_root(edges.sparkSession)
+    ways = edges.select(F.col("src").alias("node"), F.col("dst").alias("neighbour"))
+    ways = ways.union(ways.select("neighbour", "node")).distinct().checkpoint()
+    frontier = seeds.select("node").distinct().join(ways, "node", "left_semi").checkpoint()
+    reached, picks = frontier, None
+    order = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "node", "neighbour"), "neighbour")
+    for hop in range(1, hops + 1):
+        near = ways.join(frontier, "node", "left_semi")
+        chosen = near.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= fanout).drop("_place")
+        degrees = near.groupBy("node").agg(F.count("*").alias("degree"))
+        new = chosen.join(degrees, "node").select(F.lit(hop).alias("hop"), "node", "neighbour", "degree").checkpoint()
+        picks = new if picks is None else picks.union(new)
+        frontier = new.select(F.col("neighbour").alias("node")).distinct().join(reached, "node", "left_anti").checkpoint()
+        reached = reached.union(frontier)
+    return picks
+
+
+def graph_sampled_hops(spark: SparkSession, base_dir: str, seeds: Sequence[str] | None = None, hops: int = 2, fanout: int = 10, seed: int = 100) -> DataFrame:
+    """The claims network around seed providers over a few random neighbours of each node."""
+    seeds = list(seeds) if seeds is not None else default_seeds(spark, base_dir)
+    start = spark.createDataFrame([(s,) for s in seeds], "node string")
+    return sampled_hops(network_edges(spark, base_dir), start, hops, fanout, seed)
+
+
 def physicians_per_provider(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histogram of the number of distinct physicians per provider (inpatient claims; 0 counted)."""
     c = _inpatient(spark, base_dir, ["Provider", *PHYSICIAN_COLUMNS])

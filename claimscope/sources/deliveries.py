@@ -51,16 +51,26 @@ def _typed(text: Column, kind: T.DataType) -> Column:
     return text
 
 
-def typed_rows(lines: DataFrame) -> DataFrame:
-    """One row per delivered line with the columns of the claim table, ``bad_values`` and ``delivered``.
+def delivered_cells(lines: DataFrame, headers: bool = False) -> DataFrame:
+    """``line_id, file_id, names, cells`` of each delivered line, or ``file, head_id, names`` of each file's header.
 
     ``lines`` has ``line_id``, ``file_id`` and ``line``; the first line of a file is
-    its header. Blank lines give no row. ``delivered`` lists the columns that the file has.
+    its header. Blank lines give no row.
     """
     header = lines.groupBy(F.col("file_id").alias("file")).agg(F.min(F.struct("line_id", "line")).alias("head"))
     header = header.select("file", F.col("head.line_id").alias("head_id"), cells(F.col("head.line")).alias("names"))
+    if headers:
+        return header
     rows = lines.filter(_trim(F.col("line")) != "").join(header, F.col("file_id").eqNullSafe(F.col("file"))).filter("line_id <> head_id")
-    rows = rows.select("line_id", "file_id", "names", cells(F.col("line")).alias("cells"))
+    return rows.select("line_id", "file_id", "names", cells(F.col("line")).alias("cells"))
+
+
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """One row per delivered line with the columns of the claim table, ``bad_values`` and ``delivered``.
+
+    ``delivered`` lists the columns that the line's file has.
+    """
+    rows = delivered_cells(lines)
     fields = INPATIENT_SCHEMA.fields
     place = {f.name: F.array_position("names", f.name) for f in fields}
     rows = rows.select("line_id", "file_id", "names", *[F.get("cells", (place[f.name] - 1).cast("int")).alias(f.name) for f in fields])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope.models import fraud
-from claimscope.models.network import fit_network, network_loss
+from claimscope.models.network import fit_network, input_derivatives, network_loss
 from claimscope.operators.evaluation import auc_table
 
 
@@ -30,3 +30,17 @@ def test_decay_shrinks_weights_and_the_network_still_learns(spark):
     own = network_loss(5)(np.delete(light.weights.toArray(), np.arange(15, 27, 2)), points, np.array([r[2] for r in rows], float))[0]
     spark_loss = scored.agg(F.sum(-F.when(F.col("label") == 1, F.log("score")).otherwise(F.log1p(-F.col("score"))))).first()[0]
     assert spark_loss == pytest.approx(own)
+
+
+def test_derivatives_match_differences(spark):
+    some = np.random.default_rng(3)
+    # Made-up points: the label follows the first two inputs.
+    rows = [(i, float(a), float(b), float(c), int(a - b > 0.2)) for i, (a, b, c) in enumerate(some.normal(size=(200, 3)))]
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double, label int")
+    model = fit_network(fraud.assemble(df, ["a", "b", "c"]), max_iter=30)
+    found = input_derivatives(model, fraud.assemble(df, ["a", "b", "c"]))
+    for k, name in enumerate("abc"):
+        step = [model.transform(fraud.assemble(df.withColumn(name, F.col(name) + d), ["a", "b", "c"])).select("id", fraud.p_fraud()).collect() for d in (-1e-4, 1e-4)]
+        slopes = np.array([(high[1] - low[1]) / 2e-4 for low, high in zip(*map(sorted, step))])
+        assert found[k] == pytest.approx([slopes.mean(), (slopes**2).mean()], abs=1e-6)
+    assert found[0][0] > 0.05 > -0.05 > found[1][0]
