@@ -8,7 +8,7 @@ one value per feature.
 
 Where Spark ML lacks an option the fraud models call for, the closest Spark
 form is used and stated in the docstring: a depth cap for the forest's leaf
-limit, and random Fourier features with a linear SVM for the RBF kernel.
+limit, and kernel values with landmarks with a linear SVM for the RBF kernel.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
@@ -26,14 +25,13 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from claimscope.models.bagging import accuracy_losses, fit_bagged, out_of_bag_error
+from claimscope.models.kernel import fit_kernel_map
 from claimscope.models.network import fit_network, input_derivatives
 from claimscope.models.votes import with_votes
 from claimscope.operators.evaluation import auc_table, best_threshold, confusion_cells, metric_columns, predict, roc_points
@@ -59,8 +57,8 @@ LOGREG_TOL, SVM_TOL = 1e-4, 1e-3
 RF_TREES, RF_MTRY, RF_DEPTH = 300, 33, 4
 # Network: hidden units, weight decay, iterations, number of input features.
 MLP_HIDDEN, MLP_DECAY, MLP_ITER, MLP_INPUTS = 5, 1.0, 250, 20
-# RBF SVM: kernel width, cost, number of random Fourier features.
-SVM_GAMMA, SVM_COST, SVM_FOURIER = 0.5, 5.0, 256
+# RBF SVM: kernel width, cost.
+SVM_GAMMA, SVM_COST = 0.5, 5.0
 # Iteration caps of every SVM fit (single or in the grid search) and of the GLM.
 SVM_ITER, GLM_ITER = 100, 100
 SEED = 100
@@ -363,30 +361,10 @@ def mlp_derivatives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- RBF SVM
-def fourier_map(n_in: int, gamma: float, dims: int = SVM_FOURIER, seed: int = SEED):
-    """Random Fourier features for the kernel exp(-gamma * |x - y|^2) (Rahimi and Recht, 2007)."""
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(n_in, dims))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
-    scale = math.sqrt(2.0 / dims)
-
-    @pandas_udf(T.ArrayType(T.DoubleType()))
-    def rff(x: pd.Series) -> pd.Series:
-        m = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, n_in))
-        z = scale * np.cos(m @ w + b)
-        return pd.Series(list(z))
-
-    return rff
-
-
-def with_fourier(df: DataFrame, n_in: int, gamma: float, col: str = "features") -> DataFrame:
-    rff = fourier_map(n_in, gamma)
-    return df.withColumn("rff", array_to_vector(rff(vector_to_array(F.col(col)))))
-
-
 def linear_svm(n_train: int, cost: float = SVM_COST) -> LinearSVC:
     """Hinge-loss SVM matching 0.5 |w|^2 + C * sum(hinge): regParam = 1 / (C * n)."""
-    return LinearSVC(featuresCol="rff", labelCol="label", regParam=1.0 / (cost * max(n_train, 1)), maxIter=SVM_ITER, tol=SVM_TOL)
+    penalty = 1.0 / (cost * max(n_train, 1))
+    return LinearSVC(featuresCol="kernel", labelCol="label", regParam=penalty, maxIter=SVM_ITER, tol=SVM_TOL, standardization=False)
 
 
 def _svm_data(spark: SparkSession, base_dir: str, split: DataFrame | None = None):
@@ -403,13 +381,13 @@ def svm_scores(model, df: DataFrame) -> DataFrame:
 
 
 def fit_svm_rbf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """RBF-kernel SVM (random Fourier features + linear SVM) on robust-scaled features.
+    """RBF-kernel SVM (kernel values with landmarks + linear SVM) on robust-scaled features.
 
     The probability is the logistic function of the decision value, so it orders
     providers exactly as the decision does.
     """
-    data, feats = _svm_data(spark, base_dir)
-    data = materialize(with_fourier(data, len(feats), SVM_GAMMA))
+    data, _ = _svm_data(spark, base_dir)
+    data = materialize(fit_kernel_map(data.where(F.col("split") == "train"), SVM_GAMMA).add_to(data))
     train = data.where(F.col("split") == "train")
     model = linear_svm(train.count()).fit(train)
     s = svm_scores(model, data)
@@ -464,7 +442,7 @@ GRID_COST = [1.0, 5.0, 10.0]
 def svm_grid(spark: SparkSession, base_dir: str, folds: int = 10, parallelism: int = 8) -> DataFrame:
     """Grid of RBF SVM kernel width and cost scored by ten-fold cross-validated accuracy.
 
-    One Fourier map per kernel width; the costs are searched by Spark ML's
+    One kernel map per kernel width; the costs are searched by Spark ML's
     ``CrossValidator`` over a fixed fold column, fitting up to ``parallelism``
     models at once.  The cost enters as regParam = 1 / (C * n_fit) with n_fit the
     average size of the nine-fold fitting parts.
@@ -473,7 +451,7 @@ def svm_grid(spark: SparkSession, base_dir: str, folds: int = 10, parallelism: i
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     split = random_split_80(spark, base_dir)
-    data, feats = _svm_data(spark, base_dir, split)
+    data, _ = _svm_data(spark, base_dir, split)
     train = data.where(F.col("split") == "train")
     labels = labelled_providers(spark, base_dir).select("Provider", "PotentialFraud")
     f = fold_assignment(train.select("Provider").join(labels, "Provider"), ["Provider"], ["PotentialFraud"], folds, 1234)
@@ -481,10 +459,10 @@ def svm_grid(spark: SparkSession, base_dir: str, folds: int = 10, parallelism: i
     n_fit = train.count() * (folds - 1) / folds
 
     def search(g: float) -> list[tuple[float, float, float]]:
-        svm = LinearSVC(featuresCol="rff", labelCol="label", maxIter=SVM_ITER, tol=SVM_TOL)
+        svm = linear_svm(int(n_fit))
         grid = ParamGridBuilder().addGrid(svm.regParam, [1.0 / (c * max(n_fit, 1.0)) for c in GRID_COST]).build()
         evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-        mapped = materialize(with_fourier(train, len(feats), g))
+        mapped = materialize(fit_kernel_map(train, g).add_to(train))
         cv = CrossValidator(estimator=svm, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=parallelism)
         fitted = cv.fit(mapped)
         return [(g, c, float(a)) for c, a in zip(GRID_COST, fitted.avgMetrics)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope.models import fraud
+from claimscope.models.kernel import fit_kernel_map
 from claimscope.operators.evaluation import auc_table
 
 
@@ -44,7 +45,7 @@ def test_strong_l1_penalty_zeroes_every_coefficient(linear_rows):
     assert np.allclose(model.coefficients.toArray(), 0.0)
 
 
-def test_fourier_svm_learns_a_ring(spark):
+def test_kernel_svm_learns_a_ring(spark):
     rng = random.Random(5)
     rows = []
     # Made-up ring data: positives inside radius 1, negatives outside; no linear boundary exists.
@@ -53,7 +54,7 @@ def test_fourier_svm_learns_a_ring(spark):
         a = rng.random() * 2 * math.pi
         rows.append((i, r * math.cos(a), r * math.sin(a), int(r < 1.0)))
     df = fraud.assemble(spark.createDataFrame(rows, "id int, x double, y double, label int"), ["x", "y"])
-    mapped = fraud.with_fourier(df, 2, 1.0)
+    mapped = fit_kernel_map(df, 1.0).add_to(df)
     train, test = _split(mapped)
     model = fraud.linear_svm(train.count(), cost=10.0).fit(train)
     pred = fraud.svm_scores(model, test).select("label", F.when(F.col("decision") > 0, 1).otherwise(0).alias("p"))
