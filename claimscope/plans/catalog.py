@@ -6,9 +6,9 @@ constant beside the job; this module gathers them for the tests.
 
 from __future__ import annotations
 
-from claimscope.plans import beneficiary, claims, distributions, evaluation, features, network, provider
+from claimscope.plans import beneficiary, claims, distributions, evaluation, features, network, provider, review
 
-_MODULES = [claims, beneficiary, provider, distributions, evaluation, network, features]
+_MODULES = [claims, beneficiary, provider, distributions, evaluation, network, features, review]
 # Jobs whose function name differs from the name of their SQL constant.
 _ALIASES = {"code_rollup": "CODE_ROLLUP_SQL", "code_numeric": "CODE_NUMERIC_SQL"}
 

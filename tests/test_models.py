@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope.models import fraud
+from claimscope.models.jobs import reasons
 from claimscope.models.kernel import fit_kernel_map
 from claimscope.operators.evaluation import auc_table
 
@@ -94,3 +95,18 @@ def test_score_provider_list_scores_every_listed_provider(spark, small_dir):
     listed = {r.Provider for r in spark.read.parquet(f"{small_dir}/scoring_providers.parquet").collect()}
     assert {r.Provider for r in out} == listed and len(out) == len(listed)
     assert all(0.0 <= r.fraud_probability <= 1.0 and r.flag in (0, 1) for r in out)
+
+
+def test_reasons_add_up_to_the_score(spark, linear_rows):
+    model = fraud.l1_logistic(800, c=1.0).fit(fraud.balanced_weights(linear_rows))
+    rows = linear_rows.where("id < 30").select(F.col("id").cast("string").alias("Provider"), F.col("features").alias("raw"), "features")
+    found = {}
+    for r in reasons(model, rows, ["x1", "x2"]).collect():
+        found.setdefault(r.Provider, []).append(r)
+    assert len(found) == 30
+    for each in found.values():
+        each.sort(key=lambda r: r.rank)
+        assert [r.rank for r in each] == list(range(len(each))) and (each[0].feature, each[0].value, each[0].contribution) == ("(intercept)", None, model.intercept)
+        sizes = [abs(r.contribution) for r in each[1:]]
+        assert sizes == sorted(sizes, reverse=True) and 0 not in sizes
+        assert each[0].fraud_probability == pytest.approx(1 / (1 + math.exp(-sum(r.contribution for r in each))))
