@@ -149,7 +149,10 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     spans = revealing_terms(rows, docs.select(F.col("text").cast("string").alias("text")))
     terms = stored(spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "value", "disclosure"))).alias("terms")), "terms-by-row")
     none = F.array().cast("array<struct<start:bigint,end:bigint,value:string,disclosure:double>>")
-    return rows.join(terms, "row", "left").select(
+    # only texts with identifiers can have such words, so no others are moved
+    some = F.size("identifiers") > 0
+    found = rows.filter(some).join(terms, "row", "left").unionByName(rows.filter(~some).withColumn("terms", none))
+    return found.select(
         "document",
         F.transform("identifiers", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"])).alias("identifiers"),
         F.coalesce("terms", none).alias("terms"),
