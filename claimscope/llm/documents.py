@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.textarrays import blocks
+from claimscope.llm.textarrays import BLOCK_BYTES, blocks
 from claimscope.session import table_path, work_dir
 
 
@@ -43,11 +43,13 @@ def annotate(
     compute: Callable[[pa.Array], dict[str, pa.Array]],
     fields: Sequence[T.StructField],
     keep: Iterable[str] | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Columns ``fields`` computed from ``text``, beside ``document``, the input row.
 
     ``compute`` gets the texts of some rows and returns an array for each field.
-    ``keep`` names the input columns that ``document`` retains (default: all).
+    ``keep`` names the input columns that ``document`` retains (default: all). Texts are
+    handed over in blocks of about ``block_bytes``.
     """
     names = list(docs.columns if keep is None else keep)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"), F.col("text").cast("string").alias("text"))
@@ -55,7 +57,7 @@ def annotate(
 
     def run(batches):
         for batch in batches:
-            for part in blocks(batch):
+            for part in blocks(batch, limit=block_bytes):
                 made = compute(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("document"), *[made[f.name] for f in fields]], ["document", *[f.name for f in fields]]

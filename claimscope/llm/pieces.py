@@ -30,8 +30,8 @@ from claimscope.llm.textarrays import mix
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Distinct words whose ids a Python worker remembers (about 60 bytes each).
-REMEMBERED_WORDS = 2_000_000
+#: Distinct words whose ids a Python worker remembers (about 60 bytes each), and bytes of text that it encodes at once.
+REMEMBERED_WORDS, BLOCK_BYTES = 1_000_000, 1 << 20
 NEVER = np.int64(1) << 62
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -292,7 +292,7 @@ def encode_documents(docs: DataFrame, model_file: str, keep: list[str] | None =
             "round_trip": pa.array([a == (b or "") for a, b in zip(back, texts)]),
         }
 
-    return annotate(docs, compute, ENCODED, keep)
+    return annotate(docs, compute, ENCODED, keep, BLOCK_BYTES)
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
