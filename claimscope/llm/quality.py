@@ -27,6 +27,8 @@ MAX_SYMBOL_PERCENT = 10
 MAX_DUP_LINE_PERCENT = 30
 #: A weak rule binds on hosts whose shrunk failure rate reaches this share.
 HOST_RATE = 0.05
+#: Documents that the prior of a host's failure rate weighs at most.
+MOST_WEIGHT = 100.0
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 BREAKS = byte_set((0x0A, 0x0A))
 WEAK_RULES = ("symbols", "dup_lines")
@@ -88,19 +90,24 @@ def _with_rules(measured: DataFrame) -> DataFrame:
 def host_rates(measured: DataFrame, host: str = "host") -> DataFrame:
     """Documents, weak-rule failures and shrunk failure rates of each host.
 
-    The beta prior of a rule has the mean of the hosts' rates and, from their
-    spread, a weight in documents; hosts that all agree give a weight of
-    1,000 at most, so that a large host always speaks for itself.
+    The beta prior of a rule has the mean of the hosts' failure rates. Its weight, in
+    documents, follows from how much more the hosts differ than chance alone would make
+    them: the less, the more a host's rate is drawn to the mean. The prior never weighs more
+    than ``MOST_WEIGHT`` documents, so that a host with a habit soon speaks for itself.
     """
     hosts = stored(
         measured.groupBy(host).agg(F.count("*").alias("n_docs"), *[F.count_if(r).alias(f"failed_{r}") for r in WEAK_RULES]), "hosts"
     )
-    rate = {r: F.col(f"failed_{r}") / F.col("n_docs") for r in WEAK_RULES}
-    spread = hosts.agg(*[x for r in WEAK_RULES for x in (F.avg(rate[r]).alias(f"mean_{r}"), F.var_pop(rate[r]).alias(f"var_{r}"))]).first()
+    docs, failed = F.col("n_docs").cast("double"), {r: F.col(f"failed_{r}").cast("double") for r in WEAK_RULES}
+    squares = [F.sum(failed[r] * failed[r] / docs).alias(r) for r in WEAK_RULES]
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum(docs).alias("docs"), F.sum(docs * docs).alias("sizes"), *squares, *[F.sum(failed[r]).alias(f"failed_{r}") for r in WEAK_RULES], *[F.avg(failed[r] / docs).alias(f"rate_{r}") for r in WEAK_RULES]).first()
     for r in WEAK_RULES:
-        mean, var = spread[f"mean_{r}"] or 0.0, spread[f"var_{r}"] or 0.0
-        weight = min(max(mean * (1 - mean) / var - 1, 1.0), 1000.0) if var > 0 else 1000.0
-        hosts = hosts.withColumn(f"rate_{r}", (F.col(f"failed_{r}") + mean * weight) / (F.col("n_docs") + weight))
+        mean = total[f"failed_{r}"] / total.docs if total.docs else 0.0
+        # spread of the hosts' rates, weighted by documents: what chance explains, and what real differences could add
+        chance, room = mean * (1 - mean) * (total.hosts - 1), mean * (1 - mean) * (total.docs - total.sizes / total.docs - total.hosts + 1) if total.docs else 0.0
+        alike = (total[r] - total.docs * mean**2 - chance) / room if room > 1e-9 else 0.0
+        weight = min(max(1 / alike - 1, 1.0), MOST_WEIGHT) if alike > 0 else MOST_WEIGHT
+        hosts = hosts.withColumn(f"rate_{r}", (F.col(f"failed_{r}") + (total[f"rate_{r}"] or 0.0) * weight) / (F.col("n_docs") + weight))
     return hosts
 
 

@@ -61,6 +61,18 @@ def test_a_weak_rule_binds_only_on_hosts_that_break_it_often(spark):
     assert left == {("bad", False): 40, ("good", False): 400, ("good", True): 1, (None, False): 1}
 
 
+def test_chance_is_no_habit(spark):
+    """Of many hosts with one document each some have a noisy one; only the host that often has them is strict."""
+    clean = " ".join(f"word{i}" for i in range(30))
+    noisy = clean.replace(" ", "### ")
+    rows = [(f"host{i}", noisy if i % 50 == 0 else clean) for i in range(2000)]
+    kept = keep_good(spark.createDataFrame(rows, "source string, text string"))
+    assert kept.count() == 2000
+    rows += [("habit", noisy)] * 45 + [("habit", clean)] * 5
+    kept = keep_good(spark.createDataFrame(rows, "source string, text string"))
+    assert kept.count() == 2005 and kept.filter("source = 'habit'").count() == 5
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert keep_good(docs).count() == 0
