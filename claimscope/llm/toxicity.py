@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.documents import annotate, read_table
+from claimscope.llm.documents import annotate, read_table, stored
 from claimscope.llm.pieces import spread
 from claimscope.llm.textarrays import TextBlock, Words, byte_set, mix, span_hashes
 
@@ -54,11 +54,20 @@ class Windows:
     first: np.ndarray  # first window of each text
 
 
+def _word_hashes(data: np.ndarray, words: Words, step: int = 100_000) -> np.ndarray:
+    """The hash of each word. Hashing takes many times the memory of the text, so it goes some words at a time."""
+    found = [np.zeros(0, np.uint64)]
+    for k in range(0, len(words.starts), step):
+        starts, ends = words.starts[k : k + step], words.ends[k : k + step]
+        found.append(span_hashes(data[starts[0] : ends[-1]], starts - starts[0], ends - starts[0], lower=True))
+    return np.concatenate(found)
+
+
 def windows_of(text: pa.Array) -> Windows:
     """Words and windows of each text; a text without words has no window."""
     block = TextBlock(text)
     words = Words(block, SEPARATORS)
-    hashes, at, which = np.unique(span_hashes(block.data, words.starts, words.ends, lower=True), return_index=True, return_inverse=True)
+    hashes, at, which = np.unique(_word_hashes(block.data, words), return_index=True, return_inverse=True)
     size = (words.ends - words.starts)[at]
     place = spread(words.starts[at], size)
     lower = np.where((block.data >= 65) & (block.data <= 90), block.data + 32, block.data).astype(np.uint64)
@@ -187,12 +196,12 @@ class Network:
 
 def _first_guess(w: Windows, label: np.ndarray) -> np.ndarray:
     """For each text the window with the word that leans most towards toxic documents."""
-    text = np.repeat(np.arange(len(label)), np.diff(w.first))
-    pairs = np.unique(np.stack([np.repeat(text, WINDOW), w.index.ravel()], 1)[w.index.ravel() >= 0], axis=0)
-    toxic = np.bincount(pairs[:, 1], label[pairs[:, 0]], len(w.word))
-    clean = np.bincount(pairs[:, 1], 1 - label[pairs[:, 0]], len(w.word))
+    toxic, clean = np.zeros(len(w.word)), np.zeros(len(w.word))
+    for k, toxic_text in enumerate(label):
+        used = np.unique(w.index[w.first[k] : w.first[k + 1]])
+        (toxic if toxic_text else clean)[used[used >= 0]] += 1
     lean = np.log((toxic + 0.5) / (label.sum() + 1)) - np.log((clean + 0.5) / ((1 - label).sum() + 1))
-    each = np.where(w.index >= 0, lean[w.index], -np.inf).max(1)
+    each = np.concatenate([np.where(part >= 0, lean[part], -np.inf).max(1) for part in np.array_split(w.index, len(w.index) // 4096 + 1)])
     return np.array([w.first[k] + each[w.first[k] : w.first[k + 1]].argmax() for k in range(len(label))])
 
 
@@ -229,10 +238,16 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> Network:
 
 
 def fit_on_table(docs: DataFrame, labels: DataFrame) -> Network:
-    """Fit to at most ``MAX_PER_CLASS`` labelled documents of each class, picked by a hash of their ids."""
+    """Fit to at most ``MAX_PER_CLASS`` labelled documents of each class, picked by a hash of their ids.
+
+    Ids are picked before any text is read, so the driver gets only the texts that it fits to.
+    """
     short = docs.filter(F.length("text") <= MAX_FIT_CHARS).filter(F.col("text").rlike("[A-Za-z0-9]")).select("doc_id", "text")
-    known = short.join(labels.filter("toxic is not null").select("doc_id", "toxic"), "doc_id")
-    rows = [r for c in (0, 1) for r in known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(MAX_PER_CLASS).collect()]
+    known = labels.filter("toxic is not null").select("doc_id", "toxic").join(short.select("doc_id"), "doc_id")
+    picked = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_PER_CLASS) for c in (0, 1)]
+    ids = stored(picked[0].union(picked[1]).distinct(), "labelled-sample")
+    rows = short.join(F.broadcast(ids), "doc_id").collect()
+    rows.sort(key=lambda r: (r.toxic, r.doc_id, r.text))
     return fit([r.text for r in rows], [int(r.toxic) for r in rows])
 
 
