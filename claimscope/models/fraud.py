@@ -34,8 +34,8 @@ from claimscope.models.bagging import accuracy_losses, fit_bagged, out_of_bag_er
 from claimscope.models.kernel import fit_kernel_map
 from claimscope.models.network import fit_network, input_derivatives
 from claimscope.models.votes import with_votes
-from claimscope.operators.evaluation import auc_table, best_threshold, confusion_cells, metric_columns, predict, roc_points
-from claimscope.operators.sampling import fold_assignment, hash_order
+from claimscope.operators.evaluation import auc_table, confusion_cells, metric_columns
+from claimscope.operators.sampling import fold_assignment
 from claimscope.plans.evaluation import apply_scaler, robust_scaler, split_random, split_stratified
 from claimscope.plans.provider import (
     claims_per_provider,
