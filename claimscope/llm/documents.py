@@ -29,6 +29,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``stored``, in one bucket for each shuffle partition, so that joins on ``key`` leave these rows in place."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("path", path).saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the name only: an external table keeps its files
+    return rows
+
+
 #: A stored table of at most this many narrow rows (about 100 MB in memory) is sent to all executors.
 BROADCAST_ROWS = 2_000_000
 

@@ -2,7 +2,7 @@
 
 A byte goes if some 200-byte string that covers it also starts elsewhere.
 
-1. Every 200-byte window belongs to its minimiser, the 32-byte string in it with the
+1. Every 200-byte window belongs to its minimiser, the 64-byte string in it with the
    smallest hash. Neighbouring windows with one minimiser form a run. Equal windows have
    equal minimisers, so only runs with a minimiser in common can share a window.
 2. Runs with equal text are repeats as a whole. Different runs with one minimiser are
@@ -26,12 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.documents import annotate, join_stored, read_table, stored
+from claimscope.llm.documents import annotate, join_stored, read_table, stored, stored_by_key
 from claimscope.llm.pieces import spread
 from claimscope.llm.textarrays import TextBlock, span_hashes
 
 MIN_BYTES = 200
-GRAM = 32
+#: Longer strings meet less often by chance, but make more runs.
+GRAM = 64
 #: Minimiser positions of a window.
 REACH = MIN_BYTES - GRAM + 1
 #: Bytes of text that one search task gets. A minimiser whose runs could fill an eighth of it is crowded.
@@ -187,7 +188,7 @@ def _of_runs(touched: DataFrame, wanted: DataFrame, make: Callable[[str, list[di
             for text, some in zip(batch.column("text"), batch.column("runs")):
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(make(text.as_py(), some.as_py()), fields.values())], list(fields))
 
-    return touched.join(runs, "key").select("text", "runs").mapInArrow(compute, ", ".join(f"{n} {'binary' if k == pa.binary() else 'bigint'}" for n, k in fields.items()))
+    return touched.join(runs.hint("shuffle_hash"), "key").select("text", "runs").mapInArrow(compute, ", ".join(f"{n} {'binary' if k == pa.binary() else 'bigint'}" for n, k in fields.items()))
 
 
 def _crowded_repeats(touched: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -208,17 +209,17 @@ def cleaned_texts(texts: DataFrame) -> DataFrame:
     """``key, kept, n_removed, n_spans`` for every different text that loses bytes; ``texts`` has ``key`` and ``text``."""
     runs = annotate(texts, runs_of, [T.StructField("runs", T.ArrayType(RUN))], ["key"]).select("document.key", "runs")
     runs = stored(runs, "runs").select("key", F.inline("runs"))
-    common = runs.groupBy("minimiser").agg(F.count("*").alias("n")).filter("n > 1").select("minimiser")
-    met = runs.join(common, "minimiser").groupBy("key", "minimiser", "content", "start", "windows", "lead").agg(F.count("*").alias("n"))
-    met = stored(met, "common-runs")
+    common = stored(runs.groupBy("minimiser").agg(F.count("*").alias("n")).filter("n > 1").select("minimiser"), "common-minimisers")
+    met = stored(join_stored(runs, common, "minimiser"), "common-runs")
     # one carrier for each different run; a minimiser with a single kind of run needs no search
     kinds = stored(
-        met.groupBy("minimiser", "content").agg(F.sum("n").alias("n"), F.min(F.struct("key", "start", "windows", "lead")).alias("at")), "run-kinds"
+        met.groupBy("minimiser", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "windows", "lead")).alias("at")), "run-kinds"
     )
     shared = stored(kinds.groupBy("minimiser").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "shared-minimisers")
     crowded = F.col("kinds") * 2 * MIN_BYTES > TASK_BYTES / 8
     keys = stored(met.select("key").distinct(), "touched-keys")
-    touched = stored(join_stored(texts, keys, "key", "left_semi").dropDuplicates(["key"]).select("key", "text"), "touched-texts")
+    # texts move once; what is joined to them later comes to their buckets
+    touched = stored_by_key(join_stored(texts, keys, "key", "left_semi").select("key", "text").dropDuplicates(["key"]), "key", "touched_texts")
 
     pieces = _of_runs(touched, kinds.join(shared.filter(~crowded), "minimiser"), _cut, {"minimiser": pa.int64(), "content": pa.int64(), "text": pa.binary()})
     tasks = int((kinds.count() * 2 * MIN_BYTES) // TASK_BYTES) + 1
@@ -228,7 +229,7 @@ def cleaned_texts(texts: DataFrame) -> DataFrame:
     if not crowds.isEmpty():
         found = found.union(_crowded_repeats(touched, join_stored(kinds, crowds, "minimiser")))
     whole = kinds.filter("n > 1").select("minimiser", "content", F.lit(0).cast("long").alias("first"), (F.col("at.windows") - 1).alias("last"))
-    hits = met.join(found.union(whole), ["minimiser", "content"])
+    hits = join_stored(met, stored(found.union(whole), "repeated-stretches"), ["minimiser", "content"])
     spans = hits.groupBy("key").agg(
         F.collect_set(F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + MIN_BYTES).alias("end"))).alias("spans")
     )
@@ -240,7 +241,7 @@ def cleaned_texts(texts: DataFrame) -> DataFrame:
             columns = [batch.column("key"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(stretches, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["key", *[f.name for f in REMOVED]])
 
-    return touched.join(spans, "key").mapInArrow(remove, T.StructType([touched.schema["key"], *REMOVED]))
+    return touched.join(spans.hint("shuffle_hash"), "key").mapInArrow(remove, T.StructType([touched.schema["key"], *REMOVED]))
 
 
 def remaining(text: str, spans: list[dict]) -> tuple[bytes, int, int]:
