@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
@@ -26,7 +27,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,18 +182,22 @@ def fit_glm(spark: SparkSession, base_dir: str) -> DataFrame:
     train = assemble(materialize(data.where(F.col("split") == "train")), feats)
     glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label", maxIter=GLM_ITER)
     model = glm.fit(train)
-    summ = model.summary
     terms = feats + ["(Intercept)"]
     est = list(model.coefficients.toArray()) + [model.intercept]
-    try:
-        se, z, p = summ.coefficientStandardErrors, summ.tValues, summ.pValues
-    except Exception:
-        se = z = p = [None] * len(terms)
-    rows = [(t, float(e), _f(s), _f(zz), _f(pp)) for t, e, s, zz, pp in zip(terms, est, se, z, p)]
+    rows = [(t, float(e), _f(s), _f(z), _f(p)) for t, e, (s, z, p) in zip(terms, est, wald_tests(model))]
     rows.append(("all_phys", None, None, None, None))  # the sum of three others has no coefficient of its own
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z double, p_value double")
 
 
+def wald_tests(model: GeneralizedLinearRegressionModel) -> list[tuple]:
+    """Standard error, z and p for each coefficient, then the intercept; nulls if the normal equations were singular."""
+    summary = model.summary
+    try:
+        return list(zip(summary.coefficientStandardErrors, summary.tValues, summary.pValues))
+    except UnsupportedOperationException:
+        return [(None, None, None)] * (model.numFeatures + 1)
+
+
 def _f(v):
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
 
