@@ -105,3 +105,8 @@ def test_first_rows_are_the_first_in_hash_order(spark, n):
     ranked = sampling.hash_order(rows, ["id"], 5, ["kind"]).where(F.col("rank") <= n).collect()
     assert sorted(r.id for r in got) == sorted(r.id for r in ranked)
     assert len(got) == min(n, 400) + min(n, 600)
+
+
+def test_shares_of_large_counts_are_exact(spark):
+    shares = [sampling.round_half_up_share(F.lit(n), 800, 1000) for n in (2_810_027, 5)]
+    assert tuple(spark.range(1).select(*shares).first()) == (2_248_022, 4)
