@@ -48,3 +48,13 @@ def test_stream_equals_batch_and_restarts(spark, small_dir, scratch):
     after = _result(spark, out)
     assert after == _batch(spark, src)
     assert sum(r[1] for r in after) == sum(r[1] for r in first) + 1
+
+
+def test_many_small_files_make_one_batch(spark, small_dir, scratch):
+    src = os.path.join(scratch, "tables")
+    for name, schema in (("inpatient_claims", INPATIENT_SCHEMA), ("outpatient_claims", OUTPATIENT_SCHEMA)):
+        spark.read.schema(schema).parquet(f"{small_dir}/{name}.parquet").repartition(4).write.parquet(f"{src}/{name}.parquet")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run_totals_stream(spark, src, out, ckpt)
+    assert _result(spark, out) == _batch(spark, small_dir)
+    assert [f for f in os.listdir(f"{ckpt}/offsets") if f.isdigit()] == ["0"]
