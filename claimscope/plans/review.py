@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import code_rollup
@@ -51,17 +51,31 @@ FROM p GROUP BY 1
 def physician_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each physician the earliest day with the most patients under care, and how many days had any.
 
-    A claim counts on each of its days for each physician that it names. Repeats of a
-    patient on a day are merged before the days are compared, so no physician's claims meet in one task.
+    A claim counts on each of its days for each physician that it names. Days aren't listed:
+    the number of patients changes only where one comes or leaves, and these changes are summed by
+    day before a physician's days are put in order. Claims delivered twice change nothing.
     """
-    claims = claim_rows(spark, base_dir, ["ClaimID", "BeneID", "Provider", "ClaimStartDt", "ClaimEndDt", *PHYSICIAN_COLUMNS])
+    claims = claim_rows(spark, base_dir, ["BeneID", "Provider", "ClaimStartDt", "ClaimEndDt", *PHYSICIAN_COLUMNS], dedupe=False)
     claims = claims.where("ClaimStartDt <= ClaimEndDt")
-    named = claims.select("*", F.explode(F.array_distinct(F.array_compact(F.array(*PHYSICIAN_COLUMNS)))).alias("physician"))
-    days = named.select("physician", "BeneID", "Provider", F.explode(F.sequence("ClaimStartDt", "ClaimEndDt")).alias("day"))
-    loads = days.groupBy("physician", "day").agg(F.count_distinct("BeneID").alias("patients"), F.count_distinct("Provider").alias("providers"))
-    earliest = -F.unix_date("day")
-    most = loads.groupBy("physician").agg(F.max(F.struct("patients", earliest.alias("early"), "day", "providers")).alias("top"), F.count("*").alias("days"))
-    return most.select("physician", F.col("top.patients").alias("peak"), F.col("top.day").alias("peak_day"), F.col("top.providers").alias("peak_providers"), "days")
+    named = claims.select("BeneID", "Provider", "ClaimStartDt", "ClaimEndDt", F.explode(F.array_distinct(F.array_compact(F.array(*PHYSICIAN_COLUMNS)))).alias("physician"))
+    top = peak_days(named.select("physician", "BeneID", F.col("ClaimStartDt").alias("first"), F.col("ClaimEndDt").alias("last")))
+    there = named.join(top, "physician").where("peak_day between ClaimStartDt and ClaimEndDt")
+    return there.groupBy("physician", "peak", "peak_day", "days").agg(F.count_distinct("Provider").alias("peak_providers")).select("physician", "peak", "peak_day", "peak_providers", "days")
+
+
+def peak_days(care: DataFrame) -> DataFrame:
+    """``physician, peak, peak_day, days`` from ``physician, BeneID, first, last``: the days on which a patient is under care."""
+    earlier = Window.partitionBy("physician", "BeneID").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    # what an earlier claim of the patient covers is left out, so a patient counts once a day
+    new = care.withColumn("first", F.greatest("first", F.date_add(F.max("last").over(earlier), 1))).where("first <= last")
+    comes, leaves = F.struct(F.col("first").alias("day"), F.lit(1).alias("change")), F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("change"))
+    changes = new.select("physician", F.explode(F.array(comes, leaves)).alias("c")).groupBy("physician", "c.day").agg(F.sum("c.change").alias("change"))
+    by_day = Window.partitionBy("physician").orderBy("day")
+    loads = changes.select("physician", "day", F.sum("change").over(by_day).alias("patients"), F.date_diff(F.lead("day").over(by_day), "day").alias("length"))
+    most = loads.groupBy("physician").agg(
+        F.max(F.struct("patients", (-F.unix_date("day")).alias("early"), "day")).alias("top"), F.sum(F.when(F.col("patients") > 0, F.col("length"))).alias("days")
+    )
+    return most.select("physician", F.col("top.patients").alias("peak"), F.col("top.day").alias("peak_day"), "days")
 
 
 PHYSICIAN_PEAK_LOAD_SQL = f"""
