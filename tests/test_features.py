@@ -101,3 +101,19 @@ def test_an_unknown_race_code_is_an_error(spark):
     assert [r[0] for r in races.select(race_flag(2)).collect()] == [0, 1, 0, 0]
     with pytest.raises(Exception, match="race code 4"):
         spark.createDataFrame([(4,)], "Race int").select(race_flag(2)).collect()
+
+
+def test_claims_are_shuffled_once_to_meet_their_beneficiaries(spark, small_dir):
+    from claimscope.plans.features import claim_feature_rows
+    from claimscope.plans.provider import provider_claim_base
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [make(spark, small_dir)._jdf.queryExecution().executedPlan().toString() for make in (provider_claim_base, claim_feature_rows)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for plan in plans:
+        assert "hashpartitioning(BeneID" in plan and "hashpartitioning(ClaimID" not in plan
+    # two of them are for the beneficiaries: to find copies and to join
+    assert plans[0].count("Exchange hashpartitioning(") == 3
