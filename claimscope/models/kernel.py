@@ -9,20 +9,22 @@ added until it is small.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 #: Landmarks to start with and at most; each is a row on the driver and a feature of every row.
 FIRST_LANDMARKS, MOST_LANDMARKS = 250, 1000
 #: Mean error that is small enough, and rows that it is measured on.
 SMALL_ERROR, MEASURED_ROWS = 0.01, 250
+#: Rows whose kernel values a task holds at once: 8 MB of them with the most landmarks.
+BLOCK_ROWS = 1000
 
 
 def gaussian(gamma: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -55,14 +57,19 @@ class KernelMap:
 
     def add_to(self, df: DataFrame, name: str = "kernel") -> DataFrame:
         """``df`` with the features of its ``features`` column as the vector ``name``."""
-        landmarks, turn, kernel = self.landmarks, self.turn, gaussian(self.gamma)
-
-        @pandas_udf("array<double>")
-        def mapped(x: pd.Series) -> pd.Series:
-            parts = [kernel(np.vstack(x.iloc[k : k + 1000].to_numpy()), landmarks) @ turn for k in range(0, len(x), 1000)]
-            return pd.Series([row for part in parts for row in part])
-
-        return df.withColumn(name, array_to_vector(mapped(vector_to_array(F.col("features")))))
+        landmarks, turn, kernel, size = self.landmarks, self.turn, gaussian(self.gamma), BLOCK_ROWS
+        rows = df.withColumn("_x", vector_to_array("features")).drop("features")
+
+        def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in (batch.slice(k, size) for k in range(0, len(batch), size)):
+                    made = kernel(np.vstack(block.column("_x").to_numpy(zero_copy_only=False)), landmarks) @ turn
+                    ends = np.arange(len(made) + 1, dtype=np.int32) * made.shape[1]
+                    yield pa.RecordBatch.from_arrays([*block.columns, pa.ListArray.from_arrays(ends, made.ravel())], [*block.schema.names, "_kernel"])
+
+        found = rows.mapInArrow(mapped, StructType([*rows.schema, StructField("_kernel", ArrayType(DoubleType()))]))
+        vectors = {"features": "_x", name: "_kernel"}
+        return found.select(*[array_to_vector(vectors[c]).alias(c) if c in vectors else c for c in dict.fromkeys([*df.columns, name])])
 
 
 def fit_kernel_map(train: DataFrame, gamma: float) -> KernelMap:

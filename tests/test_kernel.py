@@ -54,3 +54,14 @@ def test_decisions_agree_with_an_exact_solver(points, gamma):
     model = fraud.linear_svm(int(train.sum())).fit(mapped.where("id % 3 > 0"))
     decisions = {r.id: r.decision > 0 for r in fraud.svm_scores(model, mapped).select("id", "decision").collect()}
     assert np.mean([decisions[i] == exact[i] for i in range(900)]) >= 0.95
+
+
+def test_kernel_values_leave_a_task_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(kernel, "BLOCK_ROWS", 7)
+    x = np.random.default_rng(8).normal(size=(20, 2))
+    df = fraud.assemble(spark.createDataFrame([(k, *map(float, r)) for k, r in enumerate(x)], "id int, a double, b double"), ["a", "b"]).coalesce(1)
+    fitted = kernel.KernelMap.of(x[:5], 0.5)
+    mapped = fitted.add_to(df)
+    assert mapped.columns == ["id", "a", "b", "features", "kernel"]
+    assert np.allclose([r.kernel.toArray() for r in mapped.orderBy("id").collect()], fitted.features(x))
+    assert "MapInArrow" in mapped._jdf.queryExecution().executedPlan().toString()
