@@ -47,3 +47,14 @@ def test_sums_match_plain_formulas(spark, alike):
     wide = np.column_stack((x, np.ones(len(x))))
     assert found[0, 0] == pytest.approx(-np.log(np.where(y == 1, p, 1 - p)).sum())
     assert np.allclose(found[1], (p - y) @ wide) and np.allclose(found[2:], (wide.T * (p * (1 - p))) @ wide)
+
+
+def test_the_tasks_of_a_pass_run_side_by_side(spark):
+    rows = spark.range(40).selectExpr("array(double(id)) x", "double(id % 2) y", "1d w").repartition(4).localCheckpoint()
+    spark.sparkContext.setJobGroup("one pass", "sums over the rows")
+    try:
+        loss_sums(rows, np.zeros(2))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one pass")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert len(jobs) == 1
