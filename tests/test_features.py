@@ -117,3 +117,13 @@ def test_claims_are_shuffled_once_to_meet_their_beneficiaries(spark, small_dir):
         assert "hashpartitioning(BeneID" in plan and "hashpartitioning(ClaimID" not in plan
     # two of them are for the beneficiaries: to find copies and to join
     assert plans[0].count("Exchange hashpartitioning(") == 3
+
+
+def test_physicians_are_counted_once_for_groups_and_workload(spark, small_dir):
+    from claimscope.plans.features import WORKLOADS, claim_feature_rows, matrix_of, workload_features
+
+    rows = claim_feature_rows(spark, small_dir).cache()
+    matrix = matrix_of(rows)
+    assert "hashpartitioning(role" not in matrix._jdf.queryExecution().executedPlan().toString()
+    expected = {r.Provider: [float(r[w]) for w in WORKLOADS] for r in workload_features(rows).collect()}
+    assert {r.Provider: [r[w] for w in WORKLOADS] for r in matrix.select("Provider", *WORKLOADS).collect()} == expected
