@@ -31,9 +31,8 @@ def gaussian(gamma: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function for exp(-gamma * squared distance) between the rows of two arrays; it travels to the workers whole."""
 
     def kernel(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        apart = x @ (-2 * y.T)
-        apart += (x * x).sum(1)[:, None]
-        apart += (y * y).sum(1)
+        apart = (x * x).sum(1)[:, None] + (y * y).sum(1)
+        apart -= 2 * x @ y.T
         np.maximum(apart, 0, out=apart)
         apart *= -gamma
         return np.exp(apart, out=apart)
