@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from claimscope.models import fraud
-from claimscope.models.logistic import loss_sums
+from claimscope.models.logistic import loss_sums, penalised_minimum
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,15 @@ def test_the_tasks_of_a_pass_run_side_by_side(spark):
     finally:
         spark.sparkContext._jsc.clearJobGroup()
     assert len(jobs) == 1
+
+
+def test_near_copies_among_the_features_do_not_stop_a_step_short():
+    # Made-up points: forty features, most of them nearly sums of the others.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(500, 6)) @ rng.normal(size=(6, 40)) + 0.001 * rng.normal(size=(500, 40))
+    curvature, slope, penalty = x.T @ x / 500, -x.T @ (x[:, 0] + rng.normal(size=500)) / 500, np.append(np.full(39, 1e-4), 0.0)
+    start = np.where(np.arange(40) % 3, 0.0, 0.1)
+    found = penalised_minimum(curvature, slope, start, penalty)
+    pull, used = slope + curvature @ (found - start), found != 0
+    assert np.allclose(pull[used], -penalty[used] * np.sign(found[used]), rtol=0, atol=1e-7)
+    assert np.all(np.abs(pull) <= penalty + 1e-7)
